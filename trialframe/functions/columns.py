@@ -66,7 +66,7 @@ LENIENT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]
 def lenient_date(c: str | Column) -> Column:
     """Parse 'YYYY-MM-DD' with an optional time part; junk and impossible dates are NULL."""
     s = F.trim(_c(c))
-    return F.when(s.rlike(LENIENT_DATE_PATTERN), F.try_to_date(F.substring(s, 1, 10), F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(LENIENT_DATE_PATTERN), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))
 
 
 def seeded_hash(key: str | Column, seed: int = 42) -> Column:
