@@ -10,6 +10,8 @@ a fitted model would be.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,42 +216,78 @@ def class_weights(df: DataFrame, label: str) -> DataFrame:
     return counts.select("label", "count", (n / (k * F.col("count"))).alias("weight"))
 
 
+def pairwise_moments(df: DataFrame, cols: list[str], group: str | None = None, center: bool = True) -> dict:
+    """Sums over pairwise-complete rows for every ordered column pair, per group.
+
+    Returns ``{group: (n, sx, sxx, sxy)}``, four k x k arrays where, for
+    columns a and b, only rows with both values present count: ``n[a, b]``
+    rows, ``sx[a, b]`` the sum of a, ``sxx[a, b]`` the sum of a squared and
+    ``sxy[a, b]`` the sum of a x b. With ``center`` the values are shifted by
+    each column's mean first, so the sums stay well conditioned.
+
+    Each task turns its Arrow batches into numpy arrays and adds up four
+    k x k matrix products; Spark then sums those partial matrices by entry.
+    Only ``4 k^2`` numbers per task and group are shuffled, and the result
+    is model-sized.
+    """
+    k = len(cols)
+    clean = [nan_to_null(col(c).cast("double")) for c in cols]
+    shift = np.zeros(k)
+    if center:
+        means = df.agg(*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(clean)]).first()
+        shift = np.array([means[f"_m{i}"] or 0.0 for i in range(k)])
+    names = [f"_x{i}" for i in range(k)]
+    keyed = df.select(
+        (col(group).cast("long") if group else F.lit(0).cast("long")).alias("_g"),
+        *[c.alias(n) for c, n in zip(clean, names, strict=True)],
+    )
+
+    def partial(batches):
+        acc: dict = {}
+        for b in batches:
+            for g, part in b.groupby("_g", sort=False):
+                x = part[names].to_numpy(dtype=np.float64) - shift
+                present = ~np.isnan(x)
+                xz = np.where(present, x, 0.0)
+                m = present.astype(np.float64)
+                stack = np.stack([m.T @ m, xz.T @ m, (xz * xz).T @ m, xz.T @ xz])
+                acc[g] = acc[g] + stack if g in acc else stack
+        for g, stack in acc.items():
+            yield pd.DataFrame({"_g": np.int64(g), "_i": np.arange(stack.size, dtype=np.int32), "_v": stack.ravel()})
+
+    sums = keyed.mapInPandas(partial, "_g long, _i int, _v double").groupBy("_g", "_i").agg(F.sum("_v").alias("_v"))
+    out: dict = {}
+    for r in sums.collect():  # 4 k^2 numbers per group
+        out.setdefault(r["_g"], np.zeros(4 * k * k))[r["_i"]] = r["_v"]
+    return {g: tuple(v.reshape(4, k, k)) for g, v in out.items()}
+
+
 def correlation_pairs(df: DataFrame, cols: list[str], pairs: list[tuple[str, str]] | None = None) -> DataFrame:
     """Pearson correlation of column pairs, each over the rows complete for that pair.
 
-    Uses the centred sums ``regr_sxx``, ``regr_syy`` and ``regr_sxy``, which skip
-    a row when either value is missing; all pairs come from one aggregation.
-    ``r`` is NULL for fewer than two rows or a constant column.
+    ``r`` is NULL for fewer than two rows or a constant column. The sums come
+    from ``pairwise_moments`` in one pass over the table.
     """
     if pairs is None:
         pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1 :]]
-    clean = df.select(*[nan_to_null(col(c).cast("double")).alias(c) for c in sorted(set(cols))])
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        x, y = col(a), col(b)
-        aggs += [
-            F.regr_count(y, x).alias(f"_n{i}"),
-            F.regr_sxx(y, x).alias(f"_sxx{i}"),
-            F.regr_syy(y, x).alias(f"_syy{i}"),
-            F.regr_sxy(y, x).alias(f"_sxy{i}"),
-        ]
-    row = clean.agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"_sxx{i}") * F.col(f"_syy{i}"))
-        r = F.when(
-            (F.col(f"_n{i}") >= 2) & (F.col(f"_sxx{i}") > 0) & (F.col(f"_syy{i}") > 0),
-            F.col(f"_sxy{i}") / denom,
-        )
-        entries.append(
-            F.struct(
-                F.lit(a).alias("col_a"),
-                F.lit(b).alias("col_b"),
-                F.col(f"_n{i}").cast("bigint").alias("n"),
-                r.alias("r"),
-            )
-        )
-    return _unpivot_one_row(row, entries)
+    needed = {c for p in pairs for c in p}
+    used = [c for c in cols if c in needed] + sorted(needed - set(cols))
+    moments = pairwise_moments(df, used).get(0)
+    k = len(used)
+    n, sx, sxx, sxy = moments if moments else (np.zeros((k, k)),) * 4
+    rows = []
+    for a, b in pairs:
+        i, j = used.index(a), used.index(b)
+        cnt = int(round(n[i, j]))
+        r = None
+        if cnt >= 2:
+            va = sxx[i, j] - sx[i, j] ** 2 / cnt
+            vb = sxx[j, i] - sx[j, i] ** 2 / cnt
+            cov = sxy[i, j] - sx[i, j] * sx[j, i] / cnt
+            if va > 0 and vb > 0:
+                r = float(cov / np.sqrt(va * vb))
+        rows.append((a, b, cnt, r))
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")
 
 
 def strongest_pairs(df: DataFrame, cols: list[str], k: int = 10) -> DataFrame:
