@@ -352,3 +352,25 @@ def usable_yield(df: DataFrame) -> DataFrame:
     """Rows whose yield is a plausible measurement: present, positive and not the 9999 sentinel."""
     y = col("GrainYield_gm2")
     return df.where(is_usable(y) & (y > 0) & (y < 9999))
+
+
+def weather_file_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Station files that hold no data lines, with their last line number and the reason."""
+    _, rejects = daily_weather(spark, root)
+    return rejects
+
+
+WEATHER_FILE_REJECTS_SQL = """
+SELECT file_name, max(line_no) AS last_line, 'no data lines' AS reason FROM weather_lines
+GROUP BY file_name HAVING count_if(line_no = 34) = 0
+"""
+
+
+def plots_without_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct plots of the fused table lacking a weather summary or a soil test, and which is missing."""
+    fused = fused_inputs(spark, root)
+    return fused.select(
+        "PlotID", "TrialCode", "SoilTestID",
+        F.col("Avg_Temp_Max").isNotNull().alias("has_weather"),
+        F.col("MinDepth").isNotNull().alias("has_soil"),
+    ).where(~F.col("has_weather") | ~F.col("has_soil"))
