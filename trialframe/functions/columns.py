@@ -29,9 +29,9 @@ def nan_to_null(c: str | Column) -> Column:
 
 
 def finite_or_null(c: str | Column) -> Column:
-    """NaN and +/-infinity become NULL."""
+    """NaN and +/-infinity become NULL (NaN compares above infinity in Spark)."""
     x = _c(c)
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None).cast("double")).otherwise(x)
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
 
 
 def is_usable(c: str | Column) -> Column:
@@ -52,10 +52,16 @@ PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def plain_number(c: str | Column) -> Column:
-    """Text read as a decimal number; anything else (or +/-inf) is NULL."""
+    """Text read as a decimal number (``PLAIN_NUMBER_PATTERN``); anything else, or +/-inf, is NULL.
+
+    Checked without a regular expression: the text may hold only digits,
+    signs, a point and an exponent mark, and must cast to a finite double
+    (the cast rejects misplaced marks). Words such as 'NaN' or 'Infinity'
+    and type suffixes fail the character test.
+    """
     s = F.trim(_c(c))
-    value = F.when(s.rlike(PLAIN_NUMBER_PATTERN), s.try_cast("double"))
-    return finite_or_null(value)
+    only_number_chars = F.length(F.translate(s, "0123456789+-.eE", "")) == 0
+    return F.when(only_number_chars & (F.length(s) > 0), finite_or_null(s.try_cast("double")))
 
 
 # Dates typed into trial sheets: a calendar date, optionally with a time of day

@@ -34,6 +34,7 @@ from trialframe.plans.fusion import (
 from trialframe.plans.stability import trial_yield_means
 from trialframe.session import checkpoint_dir, output_dir
 from trialframe.sources.sinks import write_tables
+from trialframe.sources.tables import spread
 
 YIELD_NUMERIC = (*WEATHER_SUMMARY, *SOIL_CHEMISTRY, "rain_total", "GPSCoordsLatitude", "GPSCoordsLongitude")
 YIELD_CATEGORICAL = ("State", "METAnalysisMegaRegion")
@@ -46,8 +47,9 @@ FROST_CLASSES = [1, 2, 3, 4]
 
 
 def _stored(df: DataFrame) -> DataFrame:
+    """Checkpoint model inputs, spread over the cluster so iterative fits use every core."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    return spread(df).checkpoint()
 
 
 def yield_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +205,7 @@ def _fit_logistic(train: DataFrame):
     weighted = _class_weights(train)
     n = weighted.agg(F.sum("w")).first()[0]
     lr = LogisticRegression(family="multinomial", regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
-                            maxIter=500, weightCol="w", featuresCol="features", labelCol="label")
+                            maxIter=200, weightCol="w", featuresCol="features", labelCol="label")
     return lr.fit(weighted)
 
 

@@ -19,13 +19,19 @@ from trialframe.functions import pixels as px
 from trialframe.operators import joins, rasters, sampling
 from trialframe.session import output_dir
 from trialframe.sources.sinks import write_parquet
-from trialframe.sources.tables import read_table
+from trialframe.sources.tables import read_table as _read, spread
 
 # Class weights of the boundary-aware loss (Background, Stem, Head, Leaf).
 CLASS_WEIGHTS = (1.0, 3.0, 3.0, 2.0)
 HEAD_CLASS = 2
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Image, mask and logit tables spread over the cluster for per-image work; small tables as they are."""
+    df = _read(spark, root, name)
+    return spread(df) if name in ("field_images", "field_masks", "mask_logits") else df
+
+
 def _palette(spark: SparkSession, root: str) -> list[tuple[int, list[int]]]:
     return rasters.read_palette(read_table(spark, root, "class_palette"))
 

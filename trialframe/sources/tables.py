@@ -33,3 +33,17 @@ def distinct_rows(df: DataFrame, cols: list[str], key: str = "PlotID") -> DataFr
     """
     keep = cols if key in cols else [key, *cols]
     return df.select(*[col(c) for c in keep]).dropDuplicates()
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread CPU-heavy per-row work over the cluster when the scan yields too few partitions.
+
+    A small table stored as one row group is scanned by one task; parsing
+    text or decoding images in that one task leaves every other core idle.
+    When the scan has fewer partitions than the default parallelism the rows
+    are redistributed round-robin; a large, many-file input is left as it is.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialframe.functions import plain_number
+from trialframe.sources.tables import spread
 
 HEADER_LINE = 32
 FIRST_DATA_LINE = 34
@@ -50,6 +51,10 @@ def _field(name: str) -> Column:
     return F.when(idx > 0, F.try_element_at(F.col("_tok"), idx))
 
 
+def _source(name: str) -> str:
+    return next(src for src, dst in MEASURES.items() if dst == name)
+
+
 def parse_weather_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Typed daily rows from station-file lines, and the files that hold no data.
 
@@ -58,17 +63,25 @@ def parse_weather_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     that is not a plain number, or a column absent from the file's header
     gives NULL.
     """
-    with_tokens = lines.select("file_name", "line_no", tokens(F.col("line")).alias("_tok"))
+    with_tokens = spread(lines).select("file_name", "line_no", tokens(F.col("line")).alias("_tok"))
     header = with_tokens.where(F.col("line_no") == HEADER_LINE).select("file_name", F.col("_tok").alias("_header"))
     readable = lines.where(F.col("line_no") == FIRST_DATA_LINE).select("file_name").distinct()
     data = with_tokens.where(F.col("line_no") >= FIRST_DATA_LINE).join(readable, "file_name", "left_semi")
     joined = data.join(header, "file_name", "left")
-    daily = joined.select(
+    # Two steps: pick each field's text, then parse it, so every field is
+    # looked up once instead of once per use inside the parsing expression.
+    fields = joined.select(
+        "file_name",
+        "line_no",
+        _field("Date").alias("_date"),
+        *[_field(src).alias(f"_{dst}") for dst in MEASURES.values() for src in [_source(dst)]],
+    )
+    daily = fields.select(
         "file_name",
         "line_no",
         trial_from_file_name(F.col("file_name")).alias("trial"),
-        F.try_to_date(_field("Date"), "yyyyMMdd").alias("obs_date"),
-        *[plain_number(_field(src)).alias(dst) for src, dst in MEASURES.items()],
+        F.try_to_date(F.col("_date"), "yyyyMMdd").alias("obs_date"),
+        *[plain_number(F.col(f"_{dst}")).alias(dst) for dst in MEASURES.values()],
     )
     files = lines.groupBy("file_name").agg(F.max("line_no").alias("last_line"))
     rejects = files.join(readable, "file_name", "left_anti").select(
