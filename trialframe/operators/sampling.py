@@ -34,7 +34,9 @@ def hash_positions(
     """Add ``h`` (seeded hash of ``key``), ``_pos`` and ``_n``.
 
     ``_pos`` is the 0-based position of the row in order of ``(h, key)``
-    within its ``by`` group, and ``_n`` the size of that group.
+    within its ``by`` group, and ``_n`` the size of that group. ``by`` should
+    be a low-cardinality label (a class), since the table of bucket offsets
+    grows with the number of its groups and is broadcast.
     """
     by = list(by or [])
     with_h = df.withColumn("h", seeded_hash(col(key), seed))
@@ -52,7 +54,10 @@ def hash_positions(
         F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_offset"),
         F.sum("_c").over(whole).alias("_n"),
     )
-    joined = ranked.join(offsets, [*by, "_bucket"]) if by else ranked.join(offsets, "_bucket")
+    # The offsets table has at most (groups of ``by``) x 2**bucket_bits rows; ``by`` is a
+    # class label here, so it is broadcast and the ranked rows never move again.
+    small = F.broadcast(offsets)
+    joined = ranked.join(small, [*by, "_bucket"]) if by else ranked.join(small, "_bucket")
     return joined.withColumn("_pos", F.col("_offset") + F.col("_local")).drop("_bucket", "_local", "_offset")
 
 
