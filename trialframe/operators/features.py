@@ -23,9 +23,10 @@ MAX_LEVELS = 10_000
 
 def fit_medians(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     """Exact medians (linear interpolation) of the usable values of each column."""
-    row = df.agg(*[F.percentile(nan_to_null(col(c).cast("double")), 0.5).alias(f"_m{i}") for i, c in enumerate(cols)])
-    values = row.first()
-    return {c: values[i] for i, c in enumerate(cols)}
+    from trialframe.operators.stats import column_quantiles
+
+    found = {r["column_name"]: r["q0"] for r in column_quantiles(df, list(cols), [0.5]).collect()}  # one row per column
+    return {c: found.get(c) for c in cols}
 
 
 def fill_values(df: DataFrame, fills: dict[str, object], rename: dict[str, str] | None = None) -> DataFrame:

@@ -105,30 +105,21 @@ def sparse_columns(df: DataFrame, limit: float = 0.5) -> DataFrame:
     )
 
 
-def _describe_aggs(name: str, i: int) -> list[Column]:
-    v = nan_to_null(col(name).cast("double"))
+QUARTILES = [0.25, 0.5, 0.75]
+
+
+def _moments(v: Column) -> list[Column]:
     return [
-        F.count(v).alias(f"_n{i}"),
-        F.avg(v).alias(f"_mean{i}"),
-        F.stddev_samp(v).alias(f"_sd{i}"),
-        F.min(v).alias(f"_min{i}"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q{i}"),
-        F.max(v).alias(f"_max{i}"),
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
     ]
 
 
-def _describe_struct(i: int, prefix: list[Column]) -> Column:
-    q = F.col(f"_q{i}")
-    return F.struct(
-        *prefix,
-        F.col(f"_n{i}").alias("count"),
-        F.col(f"_mean{i}").alias("mean"),
-        F.col(f"_sd{i}").alias("std"),
-        F.col(f"_min{i}").alias("min"),
-        q.getItem(0).alias("q1"),
-        q.getItem(1).alias("median"),
-        q.getItem(2).alias("q3"),
-        F.col(f"_max{i}").alias("max"),
+def _with_quartiles(moments: DataFrame, quartiles: DataFrame, keys: list[str]) -> DataFrame:
+    joined = moments.join(quartiles.drop("n"), keys, "left")
+    return joined.select(
+        *[col(k) for k in keys], "count", "mean", "std", "min",
+        F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max",
     )
 
 
@@ -136,19 +127,23 @@ def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column.
 
     NULL and NaN are skipped. Quartiles interpolate linearly between order
-    statistics. All columns are summarised in one aggregation.
+    statistics (``exact_quantiles``); the moments come from one aggregation
+    over the columns turned into (column, value) rows.
     """
-    aggs = [a for i, c in enumerate(cols) for a in _describe_aggs(c, i)]
-    row = df.agg(*aggs)
-    entries = [_describe_struct(i, [F.lit(c).alias("column_name")]) for i, c in enumerate(cols)]
-    return _unpivot_one_row(row, entries)
+    long = _long_values(df, cols)
+    moments = long.groupBy("column_name").agg(*_moments(F.col("value")))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    all_cols = names.join(moments, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "max"
+    )
+    return _with_quartiles(all_cols, exact_quantiles(long, ["column_name"], "value", QUARTILES), ["column_name"])
 
 
 def describe_by(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """``describe`` of one column per group, in one grouped aggregation."""
-    row = df.groupBy(*[col(b) for b in by]).agg(*_describe_aggs(value, 0))
-    s = _describe_struct(0, [])
-    return row.select(*[col(b) for b in by], s.alias("_s")).select(*[col(b) for b in by], "_s.*")
+    """``describe`` of one column per group; quartiles exact without gathering a group."""
+    v = nan_to_null(col(value).cast("double"))
+    moments = df.groupBy(*[col(b) for b in by]).agg(*_moments(v))
+    return _with_quartiles(moments, exact_quantiles(df, by, value, QUARTILES), by)
 
 
 def group_stats(df: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -376,13 +371,8 @@ def density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
 def box_stats(df: DataFrame, by: str, value: str) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count per group."""
     v = col(value)
-    quart = df.groupBy(col(by)).agg(
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q")
-    ).select(
-        col(by),
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
+    quart = exact_quantiles(df, [by], value, QUARTILES).select(
+        col(by), F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
     fences = quart.select(
         "*",
@@ -436,3 +426,88 @@ def modes(df: DataFrame, cols: list[str]) -> DataFrame:
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
     order = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
     return counts.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float], buckets: int = 256,
+                    accuracy: int = 100_000) -> DataFrame:
+    """Exact quantiles per group (linear interpolation at position p x (n - 1)), computed distributed.
+
+    No group's values are gathered in one place:
+
+    1. approximate quantiles split each group's values into ``buckets`` ranges;
+    2. one aggregation counts the values per (group, range), a small table
+       that locates the range holding each needed order statistic;
+    3. only the values in those ranges are counted per distinct value and
+       ranked, so a value repeated a billion times is a single row.
+
+    The approximation only decides where ranges start; the answer is exact.
+    Returns one row per group with ``n`` and one column ``q<i>`` per
+    probability (NULL when the group has no usable value).
+    """
+    grouped = bool(by)
+    keys = [col(b) for b in by] if grouped else [F.lit(0)]
+    names = list(by) if grouped else ["_all"]
+    v = nan_to_null(col(value).cast("double"))
+    rows = df.select(*[k.alias(n) for k, n in zip(keys, names, strict=True)], v.alias("_v")).where(
+        F.col("_v").isNotNull()
+    )
+    edges_probs = [i / buckets for i in range(1, buckets)]
+    edges = rows.groupBy(*names).agg(F.percentile_approx("_v", edges_probs, accuracy).alias("_e"))
+    bucketed = rows.join(edges, names, "left")
+    bucketed = bucketed.select(*names, "_v", F.size(F.filter("_e", lambda e: e < F.col("_v"))).alias("_b"))
+    counts = bucketed.groupBy(*names, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*names)
+    # One row per (group, range): at most ``buckets`` rows per group.
+    cum = counts.select(
+        *names, "_b", "_c",
+        F.coalesce(F.sum("_c").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
+        F.sum("_c").over(group).alias("_n"),
+    )
+    targets = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            targets.append(
+                cum.where((rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_c"))).select(
+                    *names, "_b", "_n", F.lit(i).alias("_q"), F.lit(side).alias("_side"),
+                    (rank - F.col("_start")).cast("long").alias("_r"), (pos - F.floor(pos)).alias("_frac"),
+                )
+            )
+    wanted = targets[0]
+    for t in targets[1:]:
+        wanted = wanted.unionByName(t)
+    needed = wanted.select(*names, "_b").distinct()
+    per_value = bucketed.join(needed, [*names, "_b"], "left_semi").groupBy(*names, "_b", "_v").agg(
+        F.count(F.lit(1)).alias("_k")
+    )
+    in_bucket = Window.partitionBy(*names, "_b").orderBy("_v")
+    ranked = per_value.select(
+        *names, "_b", "_v",
+        (F.sum("_k").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_k")).alias("_from"),
+        F.sum("_k").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_to"),
+    )
+    hit = wanted.join(ranked, [*names, "_b"]).where((F.col("_r") >= F.col("_from")) & (F.col("_r") < F.col("_to")))
+    picked = hit.groupBy(*names, "_n", "_q").agg(
+        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"),
+        F.max("_frac").alias("_frac"),
+    )
+    value_at = F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo"))
+    wide = picked.groupBy(*names, "_n").agg(
+        *[F.max(F.when(F.col("_q") == i, value_at)).alias(f"q{i}") for i in range(len(probs))]
+    )
+    wide = wide.withColumnRenamed("_n", "n")
+    return wide if grouped else wide.drop("_all")
+
+
+def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(column_name, value) rows: every column's values as doubles, one generated row each."""
+    entries = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), nan_to_null(col(c).cast("double")).alias("value")) for c in cols]
+    )
+    return df.select(F.inline(entries))
+
+
+def column_quantiles(df: DataFrame, cols: list[str], probs: list[float]) -> DataFrame:
+    """Exact quantiles of several columns: one row per column with ``n`` and ``q0..``."""
+    return exact_quantiles(_long_values(df, cols), ["column_name"], "value", probs)

@@ -247,13 +247,13 @@ SELECT PlotID, TrialCode, CultivarID, Year, GrainYield_gm2, FrostDamage AS frost
 
 def feature_bounds(fused: DataFrame, features: tuple = ENVIRONMENT_FEATURES, k: float = 1.5) -> DataFrame:
     """Tukey fences q1 - k IQR and q3 + k IQR of each feature (exact quartiles)."""
-    aggs = [F.percentile(col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(f"_q{i}") for i, c in enumerate(features)]
-    row = fused.agg(*aggs)
-    entries = [
-        F.struct(F.lit(c).alias("feature"), F.col(f"_q{i}")[0].alias("q1"), F.col(f"_q{i}")[1].alias("q3"))
-        for i, c in enumerate(features)
-    ]
-    q = row.select(F.inline(F.array(*entries)))
+    from trialframe.operators.stats import column_quantiles
+
+    names = fused.sparkSession.createDataFrame([(c,) for c in features], "feature string")
+    quart = column_quantiles(fused, list(features), [0.25, 0.75]).select(
+        F.col("column_name").alias("feature"), F.col("q0").alias("q1"), F.col("q1").alias("q3")
+    )
+    q = names.join(quart, "feature", "left")
     iqr = F.col("q3") - F.col("q1")
     return q.select("feature", "q1", "q3", (F.col("q1") - k * iqr).alias("lower"), (F.col("q3") + k * iqr).alias("upper"))
 
