@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trialframe.functions import col, is_usable, nan_to_null
+from trialframe.session import checkpoint_dir
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
 
@@ -428,22 +429,71 @@ def modes(df: DataFrame, cols: list[str]) -> DataFrame:
     return counts.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
 
 
-def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float], buckets: int = 256,
-                    accuracy: int = 100_000) -> DataFrame:
-    """Exact quantiles per group (linear interpolation at position p x (n - 1)), computed distributed.
+def _bucket_index(df: DataFrame, edges: str, value: str, buckets: int) -> DataFrame:
+    """Add ``_b``: how many of the sorted ``edges`` lie below ``value``.
 
-    No group's values are gathered in one place:
+    A binary search of log2(buckets) array lookups, one projection per step,
+    so it stays inside generated code (a lambda over all edges does not).
+    """
+    step = buckets // 2
+    out = df.withColumn("_b", F.lit(0))
+    while step >= 1:
+        probe = F.element_at(F.col(edges), F.col("_b") + step)
+        out = out.withColumn("_b", F.col("_b") + F.when(probe < F.col(value), step).otherwise(0))
+        step //= 2
+    return out
+
+
+def _refine(rows: DataFrame, targets: DataFrame, names: list[str], buckets: int, accuracy: int) -> DataFrame:
+    """Narrow every target's value range to the one bucket holding its rank.
+
+    A range is ``[_lo, _hi]`` with ``_below`` values of its group under it;
+    ranges of one group are disjoint, so (group, ``_below``) names a range.
+    Approximate quantiles of the rows in the range cut it into ``buckets``
+    parts; exact counts per part then locate the rank.
+    """
+    ranges = targets.select(*names, "_lo", "_hi", "_below").distinct()
+    inside = rows.join(ranges, names).where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
+    cut = [i / buckets for i in range(1, buckets)]
+    edges = inside.groupBy(*names, "_below").agg(F.percentile_approx("_v", cut, accuracy).alias("_e"))
+    placed = _bucket_index(inside.join(edges, [*names, "_below"]), "_e", "_v", buckets)
+    counts = placed.groupBy(*names, "_below", "_b").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax")
+    )
+    # At most ``buckets`` rows per range.
+    before = Window.partitionBy(*names, "_below").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    cum = counts.select(
+        *names, "_below", "_c", "_bmin", "_bmax",
+        (F.col("_below") + F.coalesce(F.sum("_c").over(before), F.lit(0))).alias("_start"),
+    )
+    hit = targets.join(cum, [*names, "_below"]).where(
+        (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_c"))
+    )
+    return hit.select(
+        *names, "_n", "_q", "_side", "_r", "_frac",
+        F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"), F.col("_start").alias("_below"),
+        F.col("_c").alias("_size"),
+    )
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float], window_rows: int = 2_000_000,
+                    buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles per group (linear interpolation at position p x (n - 1)), computed distributed.
 
-    1. approximate quantiles split each group's values into ``buckets`` ranges;
-    2. one aggregation counts the values per (group, range), a small table
-       that locates the range holding each needed order statistic;
-    3. only the values in those ranges are counted per distinct value and
-       ranked, so a value repeated a billion times is a single row.
+    Each wanted order statistic is found by ranking the distinct values of a
+    value range that holds it. Ranges start as whole groups; while a range
+    has more than ``window_rows`` rows it is cut into ``buckets`` parts by
+    approximate quantiles and only the part holding the rank is kept, so no
+    task ever ranks more than about ``window_rows`` rows of one group, however
+    large the group. The approximation only decides where parts start; the
+    answer is exact. Small data (every group within ``window_rows``) takes a
+    single ranking pass.
 
-    The approximation only decides where ranges start; the answer is exact.
     Returns one row per group with ``n`` and one column ``q<i>`` per
     probability (NULL when the group has no usable value).
     """
+    if buckets < 2 or buckets & (buckets - 1):
+        raise ValueError("buckets must be a power of two")
     grouped = bool(by)
     keys = [col(b) for b in by] if grouped else [F.lit(0)]
     names = list(by) if grouped else ["_all"]
@@ -451,42 +501,45 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     rows = df.select(*[k.alias(n) for k, n in zip(keys, names, strict=True)], v.alias("_v")).where(
         F.col("_v").isNotNull()
     )
-    edges_probs = [i / buckets for i in range(1, buckets)]
-    edges = rows.groupBy(*names).agg(F.percentile_approx("_v", edges_probs, accuracy).alias("_e"))
-    bucketed = rows.join(edges, names, "left")
-    bucketed = bucketed.select(*names, "_v", F.size(F.filter("_e", lambda e: e < F.col("_v"))).alias("_b"))
-    counts = bucketed.groupBy(*names, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    group = Window.partitionBy(*names)
-    # One row per (group, range): at most ``buckets`` rows per group.
-    cum = counts.select(
-        *names, "_b", "_c",
-        F.coalesce(F.sum("_c").over(group.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"),
-        F.sum("_c").over(group).alias("_n"),
+    sizes = rows.groupBy(*names).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    targets = []
+    wanted = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
         for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            targets.append(
-                cum.where((rank >= F.col("_start")) & (rank < F.col("_start") + F.col("_c"))).select(
-                    *names, "_b", "_n", F.lit(i).alias("_q"), F.lit(side).alias("_side"),
-                    (rank - F.col("_start")).cast("long").alias("_r"), (pos - F.floor(pos)).alias("_frac"),
-                )
-            )
-    wanted = targets[0]
-    for t in targets[1:]:
-        wanted = wanted.unionByName(t)
-    needed = wanted.select(*names, "_b").distinct()
-    per_value = bucketed.join(needed, [*names, "_b"], "left_semi").groupBy(*names, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_k")
+            wanted.append(F.struct(
+                F.lit(i).alias("_q"), F.lit(side).alias("_side"), rank.cast("long").alias("_r"),
+                (pos - F.floor(pos)).alias("_frac"),
+            ))
+    targets = sizes.select(
+        *names, "_n", "_lo", "_hi", F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_size"),
+        F.inline(F.array(*wanted)),
     )
-    in_bucket = Window.partitionBy(*names, "_b").orderBy("_v")
+    largest = sizes.agg(F.max("_n")).first()[0] or 0  # one number
+    levels, span = 0, float(largest)
+    while span > window_rows:
+        span = span / buckets * 1.1 + 1
+        levels += 1
+    if levels:
+        checkpoint_dir(df.sparkSession)
+    for _ in range(levels):
+        small = targets.where(F.col("_size") <= window_rows)
+        large = targets.where(F.col("_size") > window_rows)
+        # The target table is small (a few rows per group); storing it cuts
+        # the lineage, so a lost executor recomputes one level, not all.
+        targets = small.unionByName(_refine(rows, large, names, buckets, accuracy)).checkpoint()
+    ranges = targets.select(*names, "_lo", "_hi", "_below").distinct()
+    per_value = rows.join(ranges, names).where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).groupBy(
+        *names, "_below", "_v"
+    ).agg(F.count(F.lit(1)).alias("_k"))
+    upto = Window.partitionBy(*names, "_below").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = per_value.select(
-        *names, "_b", "_v",
-        (F.sum("_k").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_k")).alias("_from"),
-        F.sum("_k").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("_to"),
+        *names, "_below", "_v", (F.col("_below") + F.sum("_k").over(upto)).alias("_to"), "_k",
+    )
+    hit = targets.join(ranked, [*names, "_below"]).where(
+        (F.col("_r") >= F.col("_to") - F.col("_k")) & (F.col("_r") < F.col("_to"))
     )
-    hit = wanted.join(ranked, [*names, "_b"]).where((F.col("_r") >= F.col("_from")) & (F.col("_r") < F.col("_to")))
     picked = hit.groupBy(*names, "_n", "_q").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi"),
