@@ -174,6 +174,12 @@ def lasso_cv(moments: dict[int, dict], n_alphas: int = 100, eps: float = 1e-3) -
     return {"alpha": float(alphas[best]), "intercept": float(b0), "coefficients": b, "cv_mse": mean_err, "alphas": alphas}
 
 
+# Tree training settings: histograms for more nodes per pass over the data
+# (fewer passes for deep trees), and each row's node id kept with the row
+# instead of re-walking every tree from the root on each pass.
+TREE_TRAINING = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
+
 # ---------------------------------------------------------------------------
 # Multiclass boosting.
 
@@ -184,7 +190,7 @@ def fit_one_vs_rest_gbt(train: DataFrame, labels: Sequence[int], label: str = "l
     models = []
     for k in labels:
         data = train.withColumn("_bin", (F.col(label) == k).cast("double"))
-        gbt = GBTClassifier(labelCol="_bin", featuresCol=features, seed=42, **params)
+        gbt = GBTClassifier(labelCol="_bin", featuresCol=features, seed=42, **TREE_TRAINING, **params)
         if validation:
             gbt = gbt.setValidationIndicatorCol(validation)
         models.append(gbt.fit(data))

@@ -52,9 +52,12 @@ def _stored(df: DataFrame) -> DataFrame:
     return spread(df).checkpoint()
 
 
-def yield_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Fused plots with a plausible yield and a train/test split, stored for repeated fits."""
-    fused = usable_yield(fused_inputs(spark, root))
+def yield_rows(spark: SparkSession, root: str, fused: DataFrame | None = None) -> DataFrame:
+    """Fused plots with a plausible yield and a train/test split, stored for repeated fits.
+
+    ``fused`` is an already built fused table, when the caller has one.
+    """
+    fused = usable_yield(fused if fused is not None else fused_inputs(spark, root))
     return _stored(sampling.holdout_split(fused, "PlotID", test=0.2))
 
 
@@ -98,7 +101,7 @@ def linear_yield_model(spark: SparkSession, root: str) -> DataFrame:
 
 def _forest(trees: int = 100, depth: int = 12) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="features", labelCol="GrainYield_gm2", numTrees=trees, maxDepth=depth,
-                                 featureSubsetStrategy="all", seed=42)
+                                 featureSubsetStrategy="all", seed=42, **models.TREE_TRAINING)
 
 
 def forest_yield_model(spark: SparkSession, root: str) -> DataFrame:
@@ -215,12 +218,15 @@ def frost_logistic(spark: SparkSession, root: str) -> DataFrame:
     return _report(_fit_logistic(train).transform(test), "logistic")
 
 
+def _frost_forest() -> RandomForestClassifier:
+    return RandomForestClassifier(numTrees=300, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=10, seed=42,
+                                  featuresCol="features", labelCol="label", **models.TREE_TRAINING)
+
+
 def frost_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Gini random forest of frost class (300 trees, square-root feature sampling): test-set report."""
     _, train, test = _frost_split(spark, root)
-    rf = RandomForestClassifier(numTrees=300, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=10, seed=42,
-                                featuresCol="features", labelCol="label")
-    return _report(rf.fit(train).transform(test), "random_forest")
+    return _report(_frost_forest().fit(train).transform(test), "random_forest")
 
 
 def frost_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
@@ -416,8 +422,9 @@ def smooth_yield_trend(spark: SparkSession, root: str, points: int = 50, frac: f
 
 
 def _environment_model(spark: SparkSession, root: str):
-    fused = fused_inputs(spark, root)
-    rows = _stored(usable_yield(fused))
+    # Stored once: the forest's rows and the fences both read it.
+    fused = _stored(fused_inputs(spark, root))
+    rows = usable_yield(fused)
     num = models.usable_columns(rows, ENVIRONMENT_FEATURES)
     prep, _ = models.feature_pipeline(num, (), scale=False)
     model = Pipeline(stages=[*prep.getStages(), _forest(trees=100, depth=10)]).fit(rows)
@@ -483,8 +490,7 @@ def frost_damage_job(spark: SparkSession, root: str) -> DataFrame:
     prep = _frost_prep(train)
     tr, te = prep.transform(train), prep.transform(test)
     logistic = _fit_logistic(tr)
-    forest = RandomForestClassifier(numTrees=300, featureSubsetStrategy="sqrt", maxDepth=10, seed=42,
-                                    featuresCol="features", labelCol="label").fit(tr)
+    forest = _frost_forest().fit(tr)
     lp, fp = logistic.transform(te), forest.transform(te)
     reports = _report(lp, "logistic").unionByName(_report(fp, "random_forest"))
     probs = vector_to_array(F.col("probability"))
@@ -504,8 +510,8 @@ def best_environment_job(spark: SparkSession, root: str) -> DataFrame:
     the shortlisted features are bounded by Tukey fences and searched on a
     five-point grid while the other features sit at their training medians.
     """
-    fused = fused_inputs(spark, root)
-    rows = yield_rows(spark, root)
+    fused = _stored(fused_inputs(spark, root))
+    rows = yield_rows(spark, root, fused)
     train = rows.where(F.col("split") == "train")
     num = models.usable_columns(train, YIELD_NUMERIC)
     prep, _ = models.feature_pipeline(num, (), scale=False)
