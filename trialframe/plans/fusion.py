@@ -179,9 +179,12 @@ def build_fused_table(plot_rows: DataFrame, weather: DataFrame, soil: DataFrame,
     for c in others:
         present = col(c).isNotNull()
         has_value = present if has_value is None else has_value | present
-    base = plot_rows.dropDuplicates(["PlotID"]).where(has_value)
+    # Rows sharing a plot id (monthly rain rows sharing a trial) are copies,
+    # so whole-row distinct keeps one of each; it runs as a hash aggregate,
+    # where keeping the first row per key needs a sort over wide text rows.
+    base = plot_rows.dropDuplicates().where(has_value)
     soil_v = soil_values(soil).drop("TrialCode")
-    rain_v = rain.dropDuplicates(["TrialCode"]).select("TrialCode", *MONTHS)
+    rain_v = rain.select("TrialCode", *MONTHS).dropDuplicates()
     fused = base.join(weather, "TrialCode", "left").join(soil_v, "SoilTestID", "left").join(rain_v, "TrialCode", "left")
     return fused.withColumn("rain_total", row_total(MONTHS))
 
