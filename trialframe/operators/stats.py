@@ -178,6 +178,8 @@ def stability(df: DataFrame, by: str, value: str, k: int | None = 10) -> DataFra
     order = [F.asc_nulls_last("cv"), F.asc_nulls_first(by)]
     if k is not None:
         stats = stats.orderBy(*order).limit(k)
+    # The window runs over the aggregated table, one row per group (k rows
+    # after the top-k); ``by`` is a cultivar- or trial-like key, not a row id.
     ranked = stats.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select("rank", col(by), "n", "mean_yield", "sd_yield", "cv")
 
