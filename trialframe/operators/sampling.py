@@ -44,7 +44,9 @@ def hash_positions(
     keys = [col(b) for b in by]
     local = Window.partitionBy(*keys, F.col("_bucket")).orderBy(F.col("h"), col(key))
     ranked = with_h.withColumn("_local", F.row_number().over(local) - 1)
-    counts = with_h.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
+    # Counted from the ranked rows, which are already partitioned by bucket:
+    # both branches share one shuffle, so the input is computed only once.
+    counts = ranked.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_c"))
     # One row per (group, bucket): at most 2**bucket_bits rows per group.
     earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
