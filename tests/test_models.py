@@ -66,3 +66,28 @@ def test_one_vs_rest_probabilities_sum_to_one(spark):
     for r in scored:
         assert r["prob_0"] + r["prob_1"] + r["prob_2"] == pytest.approx(1.0)
     assert sum(r["pred"] == r["label"] for r in scored) / len(scored) > 0.9
+
+
+def test_kmeans_finds_planted_groups_and_numbers_them_by_centre(spark):
+    rng = np.random.default_rng(3)
+    centres = {"high": (5.0, 9.0), "low": (-5.0, -9.0), "mid": (0.0, 0.5)}
+    rows = [(f"{name}{i}", float(cx + rng.normal(0, 0.2)), float(cy + rng.normal(0, 0.2)))
+            for name, (cx, cy) in centres.items() for i in range(40)]
+    df = spark.createDataFrame(rows, "id string, a double, b double")
+    z = features.standardise(df, ["a", "b"], names=["za", "zb"])
+    got = {r["id"]: r["cluster"] for r in clustering.kmeans_clusters(z, ["za", "zb"], k=3, order_by=1).collect()}
+    by_group = {name: {got[f"{name}{i}"] for i in range(40)} for name in centres}
+    assert by_group == {"low": {0}, "mid": {1}, "high": {2}}
+
+
+def test_plot_weather_clusters_cover_every_complete_plot(spark):
+    from tests.conftest import data_root
+    from trialframe.plans import modelling
+    from trialframe.plans.fusion import fused_inputs
+
+    root = data_root("sf0.01")
+    out = modelling.plot_weather_clusters(spark, root).collect()
+    complete = fused_inputs(spark, root).dropna(subset=list(modelling.PLOT_CLUSTER_FEATURES)).count()
+    assert sorted(r["cluster"] for r in out) == [0, 1, 2]
+    assert sum(r["n"] for r in out) == complete
+    assert all(r["mean_kg_per_plot"] is not None for r in out)

@@ -299,6 +299,30 @@ def cultivar_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return out.select("CultivarID", "n", *_STATS, "cluster")
 
 
+# Season weather, plant height and plot weight: the inputs of the plot-level clustering.
+PLOT_CLUSTER_FEATURES = ("Avg_Temp_Max", "Total_Rain", "Avg_RHMaxT", "HeightCm", "Total_Evap", "KgPerPlot")
+
+
+def plot_weather_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """K-means (k = 3) of plots on standardised season weather, height and kg per plot.
+
+    Plots missing any of the six values are left out. Clusters are numbered
+    0.. by their centre's kg per plot; each row gives a cluster's plots, its
+    mean kg per plot and the mean of every input in original units.
+    """
+    usable = None
+    for c in PLOT_CLUSTER_FEATURES:
+        usable = is_usable(c) if usable is None else usable & is_usable(c)
+    rows = _stored(fused_inputs(spark, root).where(usable).select("PlotID", *PLOT_CLUSTER_FEATURES))
+    zs = [f"z_{c}" for c in PLOT_CLUSTER_FEATURES]
+    z = features.standardise(rows, PLOT_CLUSTER_FEATURES, names=zs)
+    clustered = clustering.kmeans_clusters(z, zs, k=k, order_by=PLOT_CLUSTER_FEATURES.index("KgPerPlot"))
+    return clustered.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("KgPerPlot").alias("mean_kg_per_plot"),
+        *[F.avg(c).alias(f"mean_{c}") for c in PLOT_CLUSTER_FEATURES if c != "KgPerPlot"],
+    )
+
+
 def cultivar_pca(spark: SparkSession, root: str) -> DataFrame:
     """First two principal component scores of standardised cultivar statistics, with k-means labels."""
     z = cultivar_statistics(spark, root)
