@@ -91,3 +91,15 @@ def test_plot_weather_clusters_cover_every_complete_plot(spark):
     assert sorted(r["cluster"] for r in out) == [0, 1, 2]
     assert sum(r["n"] for r in out) == complete
     assert all(r["mean_kg_per_plot"] is not None for r in out)
+
+
+def test_soil_plot_weight_models_score_both_models_on_the_same_plots(spark):
+    from tests.conftest import data_root
+    from trialframe.plans import modelling
+
+    out = {r["model"]: r for r in modelling.soil_plot_weight_models(spark, data_root("sf0.01")).collect()}
+    assert set(out) == {"random_forest", "lasso_cv"}
+    assert out["random_forest"]["n_test"] == out["lasso_cv"]["n_test"] > 0
+    for r in out.values():
+        assert r["mse"] >= 0 and r["rmse"] == pytest.approx(r["mse"] ** 0.5)
+        assert r["r2"] is None or r["r2"] <= 1.0

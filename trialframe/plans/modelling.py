@@ -141,6 +141,41 @@ def lasso_cv_yield(spark: SparkSession, root: str) -> DataFrame:
     return _long(spark, out)
 
 
+# Topsoil measures used to explain plot weight.
+SOIL_WEIGHT_FEATURES = ("Organic_Carbon", "Copper", "Manganese", "Boron")
+
+
+def soil_plot_weight_models(spark: SparkSession, root: str) -> DataFrame:
+    """Random forest and cross-validated lasso of kg per plot on four topsoil measures, scored on held-out plots.
+
+    Plots with all four measures and a plot weight are split 80/20 by the
+    seeded hash of PlotID. The forest has 100 trees; the lasso penalty is
+    chosen by five-fold CV on standardised training features. Both models'
+    test predictions are scored together: plots, R squared, MSE and RMSE.
+    """
+    usable = is_usable("KgPerPlot")
+    for c in SOIL_WEIGHT_FEATURES:
+        usable = usable & is_usable(c)
+    rows = fused_inputs(spark, root).where(usable).select("PlotID", *SOIL_WEIGHT_FEATURES, "KgPerPlot")
+    rows = _stored(sampling.holdout_split(rows, "PlotID", test=0.2))
+    train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+    names = list(SOIL_WEIGHT_FEATURES)
+    assembler = VectorAssembler(inputCols=names, outputCol="features")
+    forest = RandomForestRegressor(featuresCol="features", labelCol="KgPerPlot", numTrees=100, seed=42,
+                                   **models.TREE_TRAINING)
+    forest_model = Pipeline(stages=[assembler, forest]).fit(train)
+    forest_pred = forest_model.transform(test).select(F.lit("random_forest").alias("model"), "KgPerPlot", "prediction")
+    design, fitted = models.standardised_design(train.select("PlotID", "KgPerPlot", *names), names, "KgPerPlot")
+    fit = models.lasso_cv(models.fold_moments(sampling.assign_folds(design, "PlotID", k=5), len(names)))
+    lasso_value = F.lit(float(fit["intercept"]))
+    for c, b in zip(names, fit["coefficients"], strict=True):
+        mean, sd = fitted["scaling"][c]
+        lasso_value = lasso_value + F.lit(float(b)) * (F.col(c) - F.lit(mean)) / F.lit(sd if sd else 1.0)
+    lasso_pred = test.select(F.lit("lasso_cv").alias("model"), "KgPerPlot", lasso_value.alias("prediction"))
+    scored = metrics.regression_metrics(forest_pred.unionByName(lasso_pred), "KgPerPlot", "prediction", by=["model"])
+    return scored.select("model", F.col("n").alias("n_test"), "r2", "mse", "rmse")
+
+
 def feature_shortlist(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Distinct union of the forest's and the lasso's k strongest numeric features, sorted by name."""
     rows = yield_rows(spark, root)
