@@ -10,6 +10,8 @@ a fitted model would be.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -116,35 +118,37 @@ def _moments(v: Column) -> list[Column]:
     ]
 
 
-def _with_quartiles(moments: DataFrame, quartiles: DataFrame, keys: list[str]) -> DataFrame:
-    joined = moments.join(quartiles.drop("n"), keys, "left")
-    return joined.select(
+def _quartile_columns(keys: list[str]) -> list[Column]:
+    return [
         *[col(k) for k in keys], "count", "mean", "std", "min",
         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"), "max",
-    )
+    ]
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max of each column.
 
     NULL and NaN are skipped. Quartiles interpolate linearly between order
-    statistics (``exact_quantiles``); the moments come from one aggregation
-    over the columns turned into (column, value) rows.
+    statistics (``exact_quantiles``); the moments are computed in the same
+    aggregation as the group sizes the quantiles need, over the columns
+    turned into (column, value) rows. A column with no value has count 0.
     """
     long = _long_values(df, cols)
-    moments = long.groupBy("column_name").agg(*_moments(F.col("value")))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    all_cols = names.join(moments, "column_name", "left").select(
-        "column_name", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "max"
+    summary = exact_quantiles(long, ["column_name"], "value", QUARTILES, extra=_moments).select(
+        *_quartile_columns(["column_name"])
     )
-    return _with_quartiles(all_cols, exact_quantiles(long, ["column_name"], "value", QUARTILES), ["column_name"])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    joined = names.join(summary, "column_name", "left")
+    return joined.select("column_name", F.coalesce("count", F.lit(0)).alias("count"), *joined.columns[2:])
 
 
 def describe_by(df: DataFrame, by: list[str], value: str) -> DataFrame:
-    """``describe`` of one column per group; quartiles exact without gathering a group."""
-    v = nan_to_null(col(value).cast("double"))
-    moments = df.groupBy(*[col(b) for b in by]).agg(*_moments(v))
-    return _with_quartiles(moments, exact_quantiles(df, by, value, QUARTILES), by)
+    """``describe`` of one column per group; quartiles exact without gathering a group.
+
+    Groups without a usable value are left out.
+    """
+    quartiles = exact_quantiles(df, by, value, QUARTILES, extra=_moments)
+    return quartiles.select(*_quartile_columns(by))
 
 
 def group_stats(df: DataFrame, by: list[str], value: str) -> DataFrame:
@@ -479,7 +483,8 @@ def _refine(rows: DataFrame, targets: DataFrame, names: list[str], buckets: int,
 
 
 def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float], window_rows: int = 2_000_000,
-                    buckets: int = 256, accuracy: int = 10_000) -> DataFrame:
+                    buckets: int = 256, accuracy: int = 10_000,
+                    extra: Callable[[Column], list[Column]] | None = None) -> DataFrame:
     """Exact quantiles per group (linear interpolation at position p x (n - 1)), computed distributed.
 
     Each wanted order statistic is found by ranking the distinct values of a
@@ -491,8 +496,10 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     answer is exact. Small data (every group within ``window_rows``) takes a
     single ranking pass.
 
-    Returns one row per group with ``n`` and one column ``q<i>`` per
-    probability (NULL when the group has no usable value).
+    Returns one row per group holding a usable value, with ``n`` and one
+    column ``q<i>`` per probability. ``extra`` gives further aggregates of
+    the usable values (a function of the value column); they are computed in
+    the same pass as the group sizes and returned as columns.
     """
     if buckets < 2 or buckets & (buckets - 1):
         raise ValueError("buckets must be a power of two")
@@ -503,9 +510,15 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     rows = df.select(*[k.alias(n) for k, n in zip(keys, names, strict=True)], v.alias("_v")).where(
         F.col("_v").isNotNull()
     )
+    extras = extra(F.col("_v")) if extra else []
     sizes = rows.groupBy(*names).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), *extras
     )
+    # One row per group, read by every later step: stored once, so the input
+    # is read twice in all (sizes, then ranking), not once per use.
+    checkpoint_dir(df.sparkSession)
+    sizes = sizes.checkpoint()
+    extra_names = sizes.columns[len(names) + 3:]
     wanted = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
@@ -523,8 +536,6 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
     while span > window_rows:
         span = span / buckets * 1.1 + 1
         levels += 1
-    if levels:
-        checkpoint_dir(df.sparkSession)
     for _ in range(levels):
         small = targets.where(F.col("_size") <= window_rows)
         large = targets.where(F.col("_size") > window_rows)
@@ -552,6 +563,8 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
         *[F.max(F.when(F.col("_q") == i, value_at)).alias(f"q{i}") for i in range(len(probs))]
     )
     wide = wide.withColumnRenamed("_n", "n")
+    if extra_names:
+        wide = wide.join(sizes.select(*names, *extra_names), names)
     return wide if grouped else wide.drop("_all")
 
 
