@@ -12,7 +12,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,14 @@ from trialframe.session import output_dir
 from trialframe.sources.tables import read_table
 
 END_ID = 0
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_ROWS = 1000
 SAMPLE_PIECE = 8 << 10
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 WORDS_PER_CALL = 100
 
-ENCODE_ROWS = 512
+ENCODE_ROWS = 1024
 
 SEGMENT_SCHEMA = pa.schema([
     ("part", pa.int32()), ("start", pa.int64()), ("tokens", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()),
@@ -44,6 +44,8 @@ SEGMENTS = ("part int, start bigint, tokens bigint, first_id bigint, last_id big
             "doc_ids array<bigint>, offsets array<int>, frames binary")
 # A blank inside or at the end of a longer run of blanks: there a word's ids depend on what precedes it.
 LONG_BLANK = re.compile(r"\s (?:\s|\Z)")
+# Found faster, and in every text that has the above.
+DOUBLE_BLANK = re.compile(r" (?:\s|\Z)")
 
 
 class WordEncoder:
@@ -55,6 +57,7 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores.
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
@@ -62,20 +65,18 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        groups = [words[i : i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
-        found = self.tokenizer.encode_batch_fast([" " + " ".join(g) for g in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, found, strict=True):
-            ids = np.array(encoding.ids, "<u4")
-            cuts = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
-            data = ids.tobytes()
-            self.words.update(zip(group, [data[4 * a : 4 * b] for a, b in pairwise(cuts)], strict=True))
+        groups = [" " + " ".join(words[i : i + WORDS_PER_CALL]) for i in range(0, len(words), WORDS_PER_CALL)]
+        found = self.tokenizer.encode_batch_fast(groups, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), "<u4")
+        cuts = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), 4 * len(ids)]
+        self.words.update(zip(words, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])), strict=True))
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        plain = [not (LONG_BLANK.search(t) or any(s in t for s in self.special)) for t in texts]
+        plain = [not (DOUBLE_BLANK.search(t) and LONG_BLANK.search(t) or any(s in t for s in self.special)) for t in texts]
         split = [t.split(" ") if p else [] for t, p in zip(texts, plain, strict=True)]
         if len(self.words) > CACHED_WORDS:
             self.words = {}
