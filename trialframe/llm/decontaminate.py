@@ -83,6 +83,10 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int)
 
     Among equal costs the earliest end wins, then the latest start.
     """
+    near = max(0, low)
+    exact = text[near : max(near, high + len(item))].tobytes().find(item.tobytes())
+    if exact >= 0:
+        return 0, near + exact, near + exact + len(item)
     width = high - low + 1
     lanes = np.arange(width)
     far = len(item) + len(text) + 1
@@ -103,9 +107,9 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int)
         lowest = np.minimum.accumulate(level)
         source = np.maximum.accumulate(np.where(level == lowest, lanes, 0))
         cost, start = lowest + lanes, origin[source]
+        if cost.min() > budget:
+            return None
     best = int(np.argmin(cost))
-    if cost[best] > budget:
-        return None
     return int(cost[best]), int(start[best]), best + low + len(item)
 
 
@@ -126,8 +130,20 @@ def _candidates(index: PassageIndex, data: np.ndarray, offsets: np.ndarray) -> t
     n_bands = int(np.diff(offsets).max(initial=0)) + 2 * _reach(index) + 2
     key = (row * len(index.texts) + item) * n_bands + band
     # A band spans two strides, so each q-gram also counts for the band before its own.
-    keys, counts = np.unique(np.concatenate([key, key - (band > 0)]), return_counts=True)
-    keys = keys[counts >= index.bounds[keys // n_bands % len(index.texts)]]
+    keys = np.concatenate([key, key - (band > 0)])
+    places = np.tile(index.positions[entry], 2)
+
+    def enough(found: np.ndarray) -> np.ndarray:
+        values, counts = np.unique(found, return_counts=True)
+        return values[counts >= index.bounds[values // n_bands % len(index.texts)]]
+
+    full = enough(keys)
+    if len(full):
+        # Each place in the item counts once, however often the text repeats its q-gram.
+        kept = full[np.minimum(np.searchsorted(full, keys), len(full) - 1)] == keys
+        size = _reach(index)
+        full = enough(np.unique(keys[kept] * size + places[kept]) // size)
+    keys = full
     return keys // n_bands // len(index.texts), keys // n_bands % len(index.texts), keys % n_bands
 
 
