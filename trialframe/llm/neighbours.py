@@ -19,12 +19,12 @@ from trialframe.session import checkpoint_dir
 from trialframe.sources.tables import read_table
 
 NEIGHBOURS = 20
-PROJECTIONS = 64
-# A vector at the covered radius falls into a window with probability 0.68; of 64
-# windows it then reaches 37 in 97 of 100 cases.
-COLLISIONS = 37
+PROJECTIONS = 48
+# A vector at the covered radius falls into a window with probability 0.68; of 48
+# windows it then reaches 27 in 97 of 100 cases.
+COLLISIONS = 27
 FIRST_RADIUS = 0.1
-WIDENING = 1.3
+WIDENING = 1.66
 BLOCK_ROWS = 8192
 QUERY_EVERY = 20
 
@@ -64,7 +64,7 @@ class ProjectionIndex:
                     hits = hits + np.bincount(np.concatenate(parts), minlength=n)
                     fresh = np.flatnonzero((hits >= COLLISIONS) & ~before & (self.ids != ids[q]))
                     found = np.concatenate([found, fresh])
-                    scores = np.concatenate([scores, (self.vectors[fresh] * queries[q]).sum(axis=1)])
+                    scores = np.concatenate([scores, np.einsum("ij,j->i", self.vectors[fresh], queries[q])])
                     best = np.lexsort((found, -scores))[:k]
                     found, scores = found[best], scores[best]
                 state[q] = (hits, found, scores)
