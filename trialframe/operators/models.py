@@ -55,20 +55,20 @@ def feature_pipeline(numeric: Sequence[str], categorical: Sequence[str] = (), sc
 
 
 def slot_names(model: PipelineModel, numeric: Sequence[str], categorical: Sequence[str]) -> list[str]:
-    """Names of the assembled vector's slots: numbers, then ``<category>_<level>``."""
+    """Names of the assembled vector's slots: numbers, then ``<category>_<level>`` and ``<category>__unknown``."""
     names = list(numeric)
     indexers = [s for s in model.stages if hasattr(s, "labels") and hasattr(s, "getInputCol")]
     for c in categorical:
         for s in indexers:
             if s.getInputCol() == c:
-                names += [f"{c}_{level}" for level in s.labels]
+                names += [f"{c}_{level}" for level in s.labels] + [f"{c}__unknown"]
     return names
 
 
 def importances_table(spark, names: Sequence[str], values) -> DataFrame:
     """Named importances (or coefficients) as a DataFrame, largest first."""
     arr = values.toArray() if hasattr(values, "toArray") else np.asarray(values)
-    rows = [(n, float(v)) for n, v in zip(names, arr, strict=False)]
+    rows = [(n, float(v)) for n, v in zip(names, arr, strict=True)]
     return spark.createDataFrame(rows, "feature string, importance double").orderBy(F.desc("importance"), "feature")
 
 

@@ -264,6 +264,10 @@ def pairwise_moments(df: DataFrame, cols: list[str], group: str | None = None, c
     return {g: tuple(v.reshape(4, k, k)) for g, v in out.items()}
 
 
+# Variance below this share of the mean square counts as none.
+CONSTANT_SHARE = 1e-12
+
+
 def correlation_pairs(df: DataFrame, cols: list[str], pairs: list[tuple[str, str]] | None = None) -> DataFrame:
     """Pearson correlation of column pairs, each over the rows complete for that pair.
 
@@ -286,7 +290,8 @@ def correlation_pairs(df: DataFrame, cols: list[str], pairs: list[tuple[str, str
             va = sxx[i, j] - sx[i, j] ** 2 / cnt
             vb = sxx[j, i] - sx[j, i] ** 2 / cnt
             cov = sxy[i, j] - sx[i, j] * sx[j, i] / cnt
-            if va > 0 and vb > 0:
+            # A column that is constant within the pair leaves only rounding noise.
+            if va > CONSTANT_SHARE * sxx[i, j] and vb > CONSTANT_SHARE * sxx[j, i]:
                 r = float(cov / np.sqrt(va * vb))
         rows.append((a, b, cnt, r))
     return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, n bigint, r double")

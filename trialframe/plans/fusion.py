@@ -299,11 +299,14 @@ def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
         sd = np.sqrt(np.diag(cov))
         with np.errstate(divide="ignore", invalid="ignore"):
             corr = cov / np.outer(sd, sd)
-        singular = not np.all(np.isfinite(corr)) or np.linalg.cond(corr) > 1e12
-        inv = None if singular else np.linalg.inv(corr)
+        usable = [i for i in range(p) if sd[i] > 0]
         for i, c in enumerate(cols):
-            v = None if inv is None else float(inv[i, i])
-            flags.append((c, v))
+            others = [j for j in usable if j != i]
+            left = 0.0
+            if i in usable:
+                weights = np.linalg.lstsq(corr[np.ix_(others, others)], corr[others, i], rcond=1e-10)[0]
+                left = 1.0 - float(corr[others, i] @ weights)
+            flags.append((c, 1.0 / left if left > 1e-10 else None))
     else:
         flags = [(c, None) for c in cols]
     table = fused.sparkSession.createDataFrame(flags, "column_name string, vif double")

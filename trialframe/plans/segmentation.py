@@ -264,8 +264,11 @@ def dataset_audit(images: DataFrame, masks: DataFrame, palette: list[tuple[int,
     m = masks.where(rasters.image_named()).select(
         "file_name", F.lit(True).alias("has_mask"), rasters.readable().alias("_mr"),
         F.col("height").alias("_mh"), F.col("width").alias("_mw"),
-        F.when(rasters.readable(), F.size(F.array_except(rasters.colour_set(), keys))).alias("odd_colours"),
     )
+    # Only readable masks reach the pixel function: it can't take corrupt data.
+    odd = masks.where(rasters.image_named() & rasters.readable()).select(
+        "file_name", F.size(F.array_except(rasters.colour_set(), keys)).alias("odd_colours"))
+    m = m.join(odd, "file_name", "left")
     both = i.join(m, "file_name", "full_outer")
     has_i = F.coalesce("has_image", F.lit(False))
     has_m = F.coalesce("has_mask", F.lit(False))

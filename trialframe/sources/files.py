@@ -66,6 +66,9 @@ def read_palette_json(spark: SparkSession, path: str) -> DataFrame:
 def _bgr_to_rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
     out = []
     for d, c in zip(data.to_numpy(), channels.to_numpy(), strict=True):
+        if c <= 0:  # an undecodable file
+            out.append(b"")
+            continue
         a = np.frombuffer(d, dtype=np.uint8).reshape(-1, c)
         if c >= 3:
             a = a.copy()
