@@ -112,19 +112,10 @@ def _sum(columns: list[Column]) -> Column:
     return reduce(lambda a, b: a + b, columns)
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
-
-
 def posterior(scores: Column) -> Column:
     """Probabilities from an array of log scores."""
-
-    def column(values: pa.Array) -> pa.Array:
-        table = np.array(values.to_pylist(), np.float64)
-        return pa.array(list(_softmax(table)) if len(table) else [], pa.list_(pa.float64()))
-
-    return F.arrow_udf(column, "array<double>")(scores)
+    powers = F.transform(scores, lambda score: F.exp(score - F.array_max(scores)))
+    return F.transform(powers, lambda power: power / F.aggregate(powers, F.lit(0.0), lambda total, other: total + other))
 
 
 def _host_priors(rows: DataFrame, languages: tuple[str, ...]) -> DataFrame:
@@ -161,7 +152,8 @@ def identify_languages(rows: DataFrame, model: LanguageModel) -> DataFrame:
     silent = F.array(*[F.lit(0.0) for _ in ids])
     scored = (
         rows.select("id", "declared", *[F.coalesce(k, F.lit("")).alias(k) for k in LEVELS], text_evidence("text", model).alias("evidence"))
-        .withColumn("likely", posterior(F.concat(F.coalesce("evidence", silent), F.array(F.lit(float(np.log(UNKNOWN_PRIOR)))))))
+        .withColumn("likely", F.concat(F.coalesce("evidence", silent), F.array(F.lit(float(np.log(UNKNOWN_PRIOR))))))
+        .withColumn("likely", posterior(F.col("likely")))
         .checkpoint()
     )
     agreed = _sum([F.when(F.col("declared") == name, F.get("likely", F.lit(i))).otherwise(0.0) for i, name in enumerate(languages)])
@@ -173,8 +165,9 @@ def identify_languages(rows: DataFrame, model: LanguageModel) -> DataFrame:
         said = F.when(F.col("declared") == name, float(np.log(trust))).when(
             F.col("declared").isin(*languages), float(np.log((1.0 - trust) / max(1, len(languages) - 1)))).otherwise(0.0)
         fused.append(F.coalesce(F.get("evidence", F.lit(i)), F.lit(0.0)) + said + F.log(f"prior_{i}"))
-    final = posterior(F.array(*fused, F.lit(float(np.log(UNKNOWN_PRIOR / len(languages))))))
-    found = scored.join(_host_priors(scored, languages), list(LEVELS)).select("id", "evidence", final.alias("final"))
+    fused.append(F.lit(float(np.log(UNKNOWN_PRIOR / len(languages)))))
+    found = scored.join(_host_priors(scored, languages), list(LEVELS)).select("id", "evidence", F.array(*fused).alias("scores"))
+    found = found.withColumn("final", posterior(F.col("scores")))
     names = F.array(*[F.lit(name) for name in (*languages, UNKNOWN)])
     best = F.array_max("final")
     blank = F.col("evidence").isNull()

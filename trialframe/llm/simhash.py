@@ -51,7 +51,7 @@ def fingerprint(text: Column | str, width: int = SHINGLE_WORDS) -> Column:
     """SimHash column (bigint) of a text column; a null text counts as empty."""
 
     def column(texts: pa.Array) -> pa.Array:
-        values = [simhash(t or b"", width) for t in texts.cast(pa.binary()).to_pylist()]
+        values = [simhash(t.as_py() or b"", width) for t in texts.cast(pa.binary())]
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return F.arrow_udf(column, "bigint")(text)

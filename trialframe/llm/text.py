@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 SEPARATORS = np.zeros(256, bool)
 SEPARATORS[[9, 10, 11, 12, 13, 32]] = True
 
-BLOCK_BYTES = 2 << 20
+# Arrays of eight bytes and more a character are made for one block at a time.
+BLOCK_BYTES = 256 << 10
 SAMPLE_STEPS = 1 << 30
 
 
