@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions import col, is_usable
+from trialframe.functions import col
 from trialframe.operators.features import fit_scaling
 
 
@@ -65,6 +65,12 @@ def slot_names(model: PipelineModel, numeric: Sequence[str], categorical: Sequen
     return names
 
 
+def first_levels(model: PipelineModel, categorical: Sequence[str]) -> set[str]:
+    """Slot name of each category's first level, which a linear model with an intercept leaves out."""
+    return {f"{s.getInputCol()}_{s.labels[0]}" for s in model.stages
+            if hasattr(s, "labels") and s.getInputCol() in categorical and s.labels}
+
+
 def importances_table(spark, names: Sequence[str], values) -> DataFrame:
     """Named importances (or coefficients) as a DataFrame, largest first."""
     arr = values.toArray() if hasattr(values, "toArray") else np.asarray(values)
@@ -209,11 +215,3 @@ def score_one_vs_rest(models: list, df: DataFrame, labels: Sequence[int], featur
     probs = F.array(*[F.col(f"prob_{k}") for k in labels])
     pred = F.element_at(F.array(*[F.lit(k) for k in labels]), F.array_position(probs, F.array_max(probs)).cast("int"))
     return out.withColumn("pred", pred).drop(*[f"_s{k}" for k in labels])
-
-
-def usable_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows where every listed column is usable (not NULL, not NaN)."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & is_usable(col(c))
-    return df.where(cond)

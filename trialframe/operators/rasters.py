@@ -193,7 +193,7 @@ def mirror(data: str, flip: Column) -> Column:
     return _mirror(F.col(data), F.col("height"), F.col("width"), F.col("n_channels"), flip)
 
 
-def resized(size: int, nearest: bool) -> Column:
+def resized(size: int, nearest: bool, data: str = "data", n_channels: str = "n_channels") -> Column:
     """RGB pixels resized to size x size: nearest neighbour for masks, antialiased bilinear for images."""
 
     @F.pandas_udf(T.BinaryType())
@@ -204,7 +204,7 @@ def resized(size: int, nearest: bool) -> Column:
             out.append((px.resize_nearest(rgb, size) if nearest else px.resize_bilinear(rgb, size)).tobytes())
         return pd.Series(out)
 
-    return resize("data", "height", "width", "n_channels")
+    return resize(data, "height", "width", n_channels)
 
 
 @F.pandas_udf(T.ArrayType(T.IntegerType()))
@@ -232,7 +232,8 @@ def truth_prediction_pairs(masks: DataFrame, logits: DataFrame, palette: list[tu
 
     Pairs whose height or width differ are skipped. The truth map (one int
     per pixel) is computed before the join, so the mask side shuffles its
-    compact class map rather than its colour pixels.
+    compact class map rather than its colour pixels. ``logits`` may hold any
+    columns beside ``file_name``, ``height`` and ``width``.
     """
     truth = masks.where(readable()).select(
         "file_name", F.col("height").alias("_th"), F.col("width").alias("_tw"),
@@ -243,19 +244,18 @@ def truth_prediction_pairs(masks: DataFrame, logits: DataFrame, palette: list[tu
 
 
 def confusion_counts(n_labels: int) -> Column:
-    """Per pair, the n_labels x n_labels pixel counts (truth-major); labels outside are ignored."""
+    """Per pair of class maps, the n_labels x n_labels pixel counts (truth-major); labels outside are ignored."""
 
     @F.pandas_udf(T.ArrayType(T.LongType()))
-    def cells(truth: pd.Series, logits: pd.Series, k: pd.Series) -> pd.Series:
+    def cells(truth: pd.Series, pred: pd.Series) -> pd.Series:
         out = []
-        for t, z, kk in _rows(truth, logits, k):
-            p = px.argmax_classes(px.logits_matrix(z, kk))
-            t = np.asarray(t, dtype=np.int64)
+        for t, p in _rows(truth, pred):
+            t, p = np.asarray(t, dtype=np.int64), np.asarray(p, dtype=np.int64)
             ok = (t >= 0) & (t < n_labels) & (p >= 0) & (p < n_labels)
             out.append(np.bincount(t[ok] * n_labels + p[ok], minlength=n_labels * n_labels).astype(np.int64))
         return pd.Series(out)
 
-    return cells("truth", "logits", "n_classes")
+    return cells("truth", "pred")
 
 
 def cross_entropy_parts(weights: tuple) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -36,3 +36,30 @@ def early_stopping_report(epochs: DataFrame, patience: int = 10, by: tuple = ("l
         F.max_by(F.col("_counter"), F.col("_i")).cast("int").alias("final_counter"),
         F.max(F.when(F.col("_i") == F.col("_stop_i"), F.col("epoch"))).alias("stop_epoch"),
     )
+
+
+def replay_stopping(epochs: DataFrame, settings: list[tuple[int, float]], by: tuple = ("log_name", "fold")) -> DataFrame:
+    """Each run and fold stopped under every ``(patience, delta)``: epochs logged and run, best loss then and overall.
+
+    The first epoch sets the best loss. A later one whose validation loss is above
+    ``best - delta`` raises the counter, and training stops where it reaches
+    ``patience``; any other sets the best loss and clears the counter. The best loss
+    depends on every decision before it, so each fold's losses are folded in order;
+    a fold holds as many as it has epochs.
+    """
+    folds = epochs.groupBy(*by).agg(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "val_loss"))), lambda e: e["val_loss"]).alias("losses"))
+    choices = F.array(*[F.struct(F.lit(p).cast("int").alias("patience"), F.lit(float(d)).alias("delta")) for p, d in settings])
+    tried = folds.select(*by, "losses", F.inline(choices))
+
+    def state(best: Column, waited: Column, ran: Column) -> Column:
+        return F.struct(best.cast("double").alias("best"), waited.cast("int").alias("waited"), ran.cast("int").alias("ran"))
+
+    def step(s: Column, loss: Column) -> Column:
+        worse = loss > s["best"] - F.col("delta")
+        after = state(F.when(worse, s["best"]).otherwise(loss), F.when(worse, s["waited"] + 1).otherwise(0), s["ran"] + 1)
+        return F.when(s["waited"] >= F.col("patience"), s).otherwise(after)
+
+    end = F.aggregate("losses", state(F.lit(None), F.lit(0), F.lit(0)), step)
+    return tried.withColumn("_end", end).select(
+        *by, "patience", "delta", F.size("losses").alias("epochs"), F.col("_end.ran").alias("epochs_run"),
+        F.col("_end.best").alias("best_loss"), F.array_min("losses").alias("lowest_loss"))

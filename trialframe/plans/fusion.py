@@ -9,6 +9,8 @@ plot row is multiplied.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,34 +169,37 @@ SELECT r.TrialCode, r.Year, s.SoilTestID FROM trial_rain r JOIN soil_tests s ON
 """
 
 
-def build_fused_table(plot_rows: DataFrame, weather: DataFrame, soil: DataFrame, rain: DataFrame) -> DataFrame:
+def build_fused_table(plot_rows: DataFrame, weather: DataFrame, soil: DataFrame, rain: DataFrame,
+                      columns: list[str] | None = None, present: str | None = None) -> DataFrame:
     """Distinct plots with season weather, topsoil values and monthly rain.
 
     Rows holding nothing but the key are dropped. Each right side has one
     row per join key: the weather summary per trial, soil tests per test id,
-    and monthly rain after removing repeats.
+    and monthly rain after removing repeats. ``columns`` names the plot columns
+    to keep beside the keys (all by default). With ``present``, plots lacking that
+    column are dropped, and the scan reads no column that isn't kept.
     """
     others = [f.name for f in plot_rows.schema.fields if f.name != "PlotID"]
-    has_value = None
-    for c in others:
-        present = col(c).isNotNull()
-        has_value = present if has_value is None else has_value | present
+    has_value = reduce(lambda a, b: a | b, [col(c).isNotNull() for c in ([present] if present else others)])
+    kept = plot_rows.where(has_value)
+    if columns is not None:
+        kept = kept.select(*dict.fromkeys(["PlotID", "TrialCode", "SoilTestID", *columns]))
     # Rows sharing a plot id (monthly rain rows sharing a trial) are copies,
     # so whole-row distinct keeps one of each; it runs as a hash aggregate,
     # where keeping the first row per key needs a sort over wide text rows.
-    base = plot_rows.dropDuplicates().where(has_value)
+    base = kept.dropDuplicates()
     soil_v = soil_values(soil).drop("TrialCode")
     rain_v = rain.select("TrialCode", *MONTHS).dropDuplicates()
     fused = base.join(weather, "TrialCode", "left").join(soil_v, "SoilTestID", "left").join(rain_v, "TrialCode", "left")
     return fused.withColumn("rain_total", row_total(MONTHS))
 
 
-def fused_inputs(spark: SparkSession, root: str) -> DataFrame:
-    """The fused plot, weather, soil and rain table built from the raw tables."""
+def fused_inputs(spark: SparkSession, root: str, columns: list[str] | None = None, present: str | None = None) -> DataFrame:
+    """The fused plot, weather, soil and rain table built from the raw tables (see ``build_fused_table``)."""
     daily, _ = daily_weather(spark, root)
     return build_fused_table(
         plots(spark, root), summarise_weather(daily), read_table(spark, root, "soil_tests"),
-        read_table(spark, root, "trial_rain"),
+        read_table(spark, root, "trial_rain"), columns, present,
     )
 
 
@@ -263,7 +268,7 @@ def feature_bounds(fused: DataFrame, features: tuple = ENVIRONMENT_FEATURES, k:
 
 def iqr_feature_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Tukey fences of the six environment predictors over the fused table."""
-    return feature_bounds(fused_inputs(spark, root))
+    return feature_bounds(fused_inputs(spark, root, []))
 
 
 IQR_FEATURE_BOUNDS_SQL = " UNION ALL ".join(
@@ -280,7 +285,7 @@ def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
     correlation matrix, which comes from one aggregation of centred sums.
     NULL when the predictor is an exact linear function of the others.
     """
-    fused = fused_inputs(spark, root)
+    fused = fused_inputs(spark, root, [])
     cols = list(ENVIRONMENT_FEATURES)
     complete = fused.where(F.lit(True) if not cols else
                            F.expr(" AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in cols)))
@@ -374,7 +379,7 @@ GROUP BY file_name HAVING count_if(line_no = 34) = 0
 
 def plots_without_matches(spark: SparkSession, root: str) -> DataFrame:
     """Distinct plots of the fused table lacking a weather summary or a soil test, and which is missing."""
-    fused = fused_inputs(spark, root)
+    fused = fused_inputs(spark, root, [])
     return fused.select(
         "PlotID", "TrialCode", "SoilTestID",
         F.col("Avg_Temp_Max").isNotNull().alias("has_weather"),

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions import col, is_usable
-from trialframe.operators import clustering, features, joins, metrics, models, sampling, scenarios, stats
+from trialframe.operators import clustering, features, metrics, models, sampling, scenarios, stats
 from trialframe.plans.fusion import (
     ENVIRONMENT_FEATURES,
     SOIL_CHEMISTRY,
@@ -34,7 +34,7 @@ from trialframe.plans.fusion import (
 from trialframe.plans.stability import trial_yield_means
 from trialframe.session import checkpoint_dir, output_dir
 from trialframe.sources.sinks import write_tables
-from trialframe.sources.tables import spread
+from trialframe.sources.tables import distinct_rows, plots, spread
 
 YIELD_NUMERIC = (*WEATHER_SUMMARY, *SOIL_CHEMISTRY, "rain_total", "GPSCoordsLatitude", "GPSCoordsLongitude")
 YIELD_CATEGORICAL = ("State", "METAnalysisMegaRegion")
@@ -44,6 +44,12 @@ FROST_NUMERIC = (
 )
 FROST_CATEGORICAL = ("State", "METAnalysisMegaRegion")
 FROST_CLASSES = [1, 2, 3, 4]
+# Plot columns of the two model tables; the rest, long comments among it, is never read.
+YIELD_PLOT_COLUMNS = ["CultivarID", "GrainYield_gm2", "GPSCoordsLatitude", "GPSCoordsLongitude", *YIELD_CATEGORICAL]
+FROST_PLOT_COLUMNS = [
+    "FrostDamage", "AnthesisYearday", "Flowering50", "HeightCm", "Establishment", "LodgingScore", "GPSCoordsLatitude",
+    "GPSCoordsLongitude", *FROST_CATEGORICAL,
+]
 
 
 def _stored(df: DataFrame) -> DataFrame:
@@ -57,13 +63,13 @@ def yield_rows(spark: SparkSession, root: str, fused: DataFrame | None = None) -
 
     ``fused`` is an already built fused table, when the caller has one.
     """
-    fused = usable_yield(fused if fused is not None else fused_inputs(spark, root))
+    fused = usable_yield(fused if fused is not None else fused_inputs(spark, root, YIELD_PLOT_COLUMNS, present="GrainYield_gm2"))
     return _stored(sampling.holdout_split(fused, "PlotID", test=0.2))
 
 
 def frost_rows(spark: SparkSession, root: str) -> DataFrame:
     """Fused plots with a frost class 1-4, ``label`` 0..3, and a stratified 80/20 split, stored."""
-    fused = fused_inputs(spark, root).where(col("FrostDamage").isin(1.0, 2.0, 3.0, 4.0))
+    fused = fused_inputs(spark, root, FROST_PLOT_COLUMNS, present="FrostDamage").where(col("FrostDamage").isin(1.0, 2.0, 3.0, 4.0))
     fused = fused.withColumn("frost_class", col("FrostDamage").cast("int"))
     fused = fused.withColumn("label", features.label_to_index("frost_class", FROST_CLASSES))
     return _stored(sampling.stratified_split(fused, "PlotID", "frost_class", test=0.2))
@@ -88,12 +94,21 @@ def _fit_yield(rows: DataFrame, estimator, numeric=YIELD_NUMERIC, categorical=YI
 
 
 def linear_yield_model(spark: SparkSession, root: str) -> DataFrame:
-    """OLS of grain yield on prepared weather, soil, rain and location features, with held-out metrics."""
+    """OLS of grain yield on prepared weather, soil, rain and location features, with held-out metrics.
+
+    Each category's first level is the one that its other levels are compared with.
+    """
     rows = yield_rows(spark, root)
-    lr = LinearRegression(featuresCol="features", labelCol="GrainYield_gm2", solver="normal")
-    model, names = _fit_yield(rows, lr)
-    fitted = model.stages[-1]
-    out = [("coefficient", n, v) for n, v in zip(names, fitted.coefficients.toArray(), strict=False)]
+    train = rows.where(F.col("split") == "train")
+    num = models.usable_columns(train, YIELD_NUMERIC)
+    prep = models.feature_pipeline(num, YIELD_CATEGORICAL)[0].fit(train)
+    dropped = models.first_levels(prep, YIELD_CATEGORICAL)
+    slots = [(i, n) for i, n in enumerate(models.slot_names(prep, num, YIELD_CATEGORICAL)) if n not in dropped]
+    slicer = VectorSlicer(inputCol="features", outputCol="design", indices=[i for i, _ in slots])
+    lr = LinearRegression(featuresCol="design", labelCol="GrainYield_gm2", solver="normal")
+    fitted = lr.fit(slicer.transform(prep.transform(train)))
+    model = PipelineModel(stages=[prep, slicer, fitted])
+    out = [("coefficient", n, v) for (_, n), v in zip(slots, fitted.coefficients.toArray(), strict=True)]
     out.append(("coefficient", "intercept", fitted.intercept))
     out += _regression_report(model.transform(rows.where(F.col("split") == "test")))
     return _long(spark, out)
@@ -110,7 +125,7 @@ def forest_yield_model(spark: SparkSession, root: str) -> DataFrame:
     model, names = _fit_yield(rows, _forest(), scale=False)
     out = _regression_report(model.transform(rows.where(F.col("split") == "test")))
     imp = model.stages[-1].featureImportances.toArray()
-    out += [("importance", n, v) for n, v in sorted(zip(names, imp, strict=False), key=lambda t: (-t[1], t[0]))]
+    out += [("importance", n, v) for n, v in sorted(zip(names, imp, strict=True), key=lambda t: (-t[1], t[0]))]
     return _long(spark, out)
 
 
@@ -156,7 +171,7 @@ def soil_plot_weight_models(spark: SparkSession, root: str) -> DataFrame:
     usable = is_usable("KgPerPlot")
     for c in SOIL_WEIGHT_FEATURES:
         usable = usable & is_usable(c)
-    rows = fused_inputs(spark, root).where(usable).select("PlotID", *SOIL_WEIGHT_FEATURES, "KgPerPlot")
+    rows = fused_inputs(spark, root, ["KgPerPlot"], present="KgPerPlot").where(usable).select("PlotID", *SOIL_WEIGHT_FEATURES, "KgPerPlot")
     rows = _stored(sampling.holdout_split(rows, "PlotID", test=0.2))
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     names = list(SOIL_WEIGHT_FEATURES)
@@ -180,7 +195,7 @@ def feature_shortlist(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Distinct union of the forest's and the lasso's k strongest numeric features, sorted by name."""
     rows = yield_rows(spark, root)
     model, names = _fit_yield(rows, _forest(), categorical=(), scale=False)
-    imp = sorted(zip(names, model.stages[-1].featureImportances.toArray(), strict=False), key=lambda t: (-t[1], t[0]))
+    imp = sorted(zip(names, model.stages[-1].featureImportances.toArray(), strict=True), key=lambda t: (-t[1], t[0]))
     fit, lnames = _lasso(rows)
     coef = sorted(zip(lnames, fit["coefficients"], strict=True), key=lambda t: (-abs(t[1]), t[0]))
     forest_top = {n for n, _ in imp[:k]}
@@ -319,9 +334,14 @@ def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
 _STATS = ["mean_yield", "sd_yield", "cv"]
 
 
+def _cultivar_yields(spark: SparkSession, root: str) -> DataFrame:
+    """Plausible yields of distinct plots; weather, soil and rain have no part in them."""
+    return usable_yield(distinct_rows(plots(spark, root), ["PlotID", "CultivarID", "GrainYield_gm2"]))
+
+
 def cultivar_statistics(spark: SparkSession, root: str, value: DataFrame | None = None) -> DataFrame:
     """Per cultivar: plots, mean, sample deviation and CV of yield, z-scored (cultivars with a deviation)."""
-    rows = value if value is not None else usable_yield(fused_inputs(spark, root)).select("CultivarID", "GrainYield_gm2")
+    rows = value if value is not None else _cultivar_yields(spark, root)
     g = stats.group_stats(rows.where(F.col("CultivarID").isNotNull()), ["CultivarID"], "GrainYield_gm2")
     g = g.where(F.col("sd_yield").isNotNull() & F.col("cv").isNotNull())
     return features.standardise(g, _STATS, names=[f"z_{c}" for c in _STATS], ddof=0)
@@ -348,7 +368,7 @@ def plot_weather_clusters(spark: SparkSession, root: str, k: int = 3) -> DataFra
     usable = None
     for c in PLOT_CLUSTER_FEATURES:
         usable = is_usable(c) if usable is None else usable & is_usable(c)
-    rows = _stored(fused_inputs(spark, root).where(usable).select("PlotID", *PLOT_CLUSTER_FEATURES))
+    rows = _stored(fused_inputs(spark, root, ["HeightCm", "KgPerPlot"], present="KgPerPlot").where(usable).select("PlotID", *PLOT_CLUSTER_FEATURES))
     zs = [f"z_{c}" for c in PLOT_CLUSTER_FEATURES]
     z = features.standardise(rows, PLOT_CLUSTER_FEATURES, names=zs)
     clustered = clustering.kmeans_clusters(z, zs, k=k, order_by=PLOT_CLUSTER_FEATURES.index("KgPerPlot"))
@@ -368,7 +388,7 @@ def cultivar_pca(spark: SparkSession, root: str) -> DataFrame:
 
 def cultivar_hierarchical_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Divisive clustering of cultivars (bisecting k-means, k = 4), then yield CV per cluster."""
-    rows = usable_yield(fused_inputs(spark, root)).select("PlotID", "CultivarID", "GrainYield_gm2")
+    rows = _cultivar_yields(spark, root)
     z = cultivar_statistics(spark, root, rows)
     labels = clustering.bisecting_clusters(z, [f"z_{c}" for c in _STATS], k=4).select("CultivarID", "cluster")
     per = rows.join(labels, "CultivarID")
@@ -404,40 +424,7 @@ FROM b
 
 
 # ---------------------------------------------------------------------------
-# Rain effects and smoothing.
-
-
-def cultivar_rain_effects(spark: SparkSession, root: str, k: int = 10, alpha: float = 0.05) -> DataFrame:
-    """OLS of yield on cultivar, season rain and their interaction over the k most frequent cultivars.
-
-    Cultivar terms (against the alphabetically last cultivar) with p below
-    ``alpha`` are returned, largest estimate first.
-    """
-    rows = usable_yield(fused_inputs(spark, root)).where(is_usable("rain_total") & F.col("CultivarID").isNotNull())
-    rows = joins.keep_frequent_groups(rows.select("CultivarID", "rain_total", "GrainYield_gm2"), "CultivarID", k=k)
-    indexer = StringIndexer(inputCol="CultivarID", outputCol="_ci", stringOrderType="alphabetAsc")
-    stages = [
-        indexer,
-        OneHotEncoder(inputCol="_ci", outputCol="_c", dropLast=True),
-        VectorAssembler(inputCols=["rain_total"], outputCol="_rain"),
-        Interaction(inputCols=["_c", "_rain"], outputCol="_cxr"),
-        VectorAssembler(inputCols=["_c", "rain_total", "_cxr"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="GrainYield_gm2", solver="normal"),
-    ]
-    model = Pipeline(stages=stages).fit(rows)
-    levels = model.stages[0].labels[:-1]
-    names = [f"CultivarID[{lv}]" for lv in levels] + ["rain_total"] + [f"CultivarID[{lv}]:rain_total" for lv in levels]
-    lr = model.stages[-1]
-    summary = lr.summary
-    coefs = lr.coefficients.toArray()
-    table = [
-        (n, float(c), float(se), float(t), float(p))
-        for n, c, se, t, p in zip(names, coefs, summary.coefficientStandardErrors, summary.tValues, summary.pValues,
-                                  strict=False)
-    ]
-    out = spark.createDataFrame(table, "term string, estimate double, std_error double, t_value double, p_value double")
-    cultivar_terms = out.where(F.col("term").startswith("CultivarID[") & ~F.col("term").contains(":"))
-    return cultivar_terms.where(F.col("p_value") < alpha).orderBy(F.desc("estimate"), "term")
+# Smoothing.
 
 
 def smooth_yield_trend(spark: SparkSession, root: str, points: int = 50, frac: float = 2 / 3) -> DataFrame:
@@ -449,7 +436,7 @@ def smooth_yield_trend(spark: SparkSession, root: str, points: int = 50, frac: f
     Every plot contributes to every grid point inside one generated loop
     that is aggregated before the shuffle.
     """
-    rows = usable_yield(fused_inputs(spark, root)).where(is_usable("Total_Rain"))
+    rows = usable_yield(fused_inputs(spark, root, ["GrainYield_gm2"], present="GrainYield_gm2")).where(is_usable("Total_Rain"))
     rows = rows.select(F.col("Total_Rain").alias("x"), F.col("GrainYield_gm2").alias("y"))
     lo, hi = rows.agg(F.min("x"), F.max("x")).first()
     if lo is None:
@@ -482,7 +469,7 @@ def smooth_yield_trend(spark: SparkSession, root: str, points: int = 50, frac: f
 
 def _environment_model(spark: SparkSession, root: str):
     # Stored once: the forest's rows and the fences both read it.
-    fused = _stored(fused_inputs(spark, root))
+    fused = _stored(fused_inputs(spark, root, YIELD_PLOT_COLUMNS))
     rows = usable_yield(fused)
     num = models.usable_columns(rows, ENVIRONMENT_FEATURES)
     prep, _ = models.feature_pipeline(num, (), scale=False)
@@ -567,20 +554,23 @@ def best_environment_job(spark: SparkSession, root: str) -> DataFrame:
 
     The forest and lasso each nominate their five strongest numeric features;
     the shortlisted features are bounded by Tukey fences and searched on a
-    five-point grid while the other features sit at their training medians.
+    five-point grid while the other features sit at their training medians. Fences
+    beyond the measured range are drawn in to it: no soil holds negative phosphorus.
     """
-    fused = _stored(fused_inputs(spark, root))
+    fused = _stored(fused_inputs(spark, root, YIELD_PLOT_COLUMNS))
     rows = yield_rows(spark, root, fused)
     train = rows.where(F.col("split") == "train")
     num = models.usable_columns(train, YIELD_NUMERIC)
     prep, _ = models.feature_pipeline(num, (), scale=False)
     forest_model = Pipeline(stages=[*prep.getStages(), _forest()]).fit(train)
-    imp = sorted(zip(num, forest_model.stages[-1].featureImportances.toArray(), strict=False), key=lambda t: (-t[1], t[0]))
+    imp = sorted(zip(num, forest_model.stages[-1].featureImportances.toArray(), strict=True), key=lambda t: (-t[1], t[0]))
     fit, lnames = _lasso(rows)
     coef = sorted(zip(lnames, fit["coefficients"], strict=True), key=lambda t: (-abs(t[1]), t[0]))
     short = sorted({n for n, _ in imp[:5]} | {n for n, _ in coef[:5]})
     bounds_df = feature_bounds(fused, tuple(short))
-    bounds = [(r["feature"], r["lower"], r["upper"]) for r in bounds_df.collect() if r["lower"] is not None]
+    seen = fused.agg(*[F.min(F.nanvl(c, F.lit(None))).alias(f"lo_{c}") for c in short], *[F.max(F.nanvl(c, F.lit(None))).alias(f"hi_{c}") for c in short]).first()
+    bounds = [(r["feature"], max(r["lower"], seen[f"lo_{r['feature']}"]), min(r["upper"], seen[f"hi_{r['feature']}"]))
+              for r in bounds_df.collect() if r["lower"] is not None]
     medians = features.fit_medians(train, [c for c in num if c not in short])
     search = [b[0] for b in bounds]
 

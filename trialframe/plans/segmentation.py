@@ -7,7 +7,7 @@ counts as class 0. Predictions are per-pixel class logits at the image's size.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -130,14 +130,9 @@ def flip_image_mask_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def resize_image_mask_pairs(spark: SparkSession, root: str, size: int = 256) -> DataFrame:
     """Image and mask pairs resized to size x size: bilinear (antialiased) images, nearest masks."""
-    pairs = _pairs(spark, root)
-    mask_side = pairs.select(
-        "file_name", F.col("_mdata").alias("data"), F.col("height"), F.col("width"), F.col("_mc").alias("n_channels")
-    )
-    images = pairs.select("file_name", rasters.resized(size, nearest=False).alias("image"))
-    masks = mask_side.select("file_name", rasters.resized(size, nearest=True).alias("mask"))
-    return images.join(masks, "file_name").select(
-        "file_name", F.lit(size).alias("height"), F.lit(size).alias("width"), "image", "mask"
+    return _pairs(spark, root).select(
+        "file_name", F.lit(size).alias("height"), F.lit(size).alias("width"), rasters.resized(size, nearest=False).alias("image"),
+        rasters.resized(size, nearest=True, data="_mdata", n_channels="_mc").alias("mask"),
     )
 
 
@@ -164,7 +159,16 @@ def _scored_pairs(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
 
 
 def pooled_confusion(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
-    pairs, n = _scored_pairs(spark, root)
+    """Pixel counts per run, truth and predicted class, and the number of classes.
+
+    Each pixel's class is chosen before the join, which then moves one number a
+    pixel instead of one logit per class.
+    """
+    palette = _palette(spark, root)
+    n = _n_labels(palette)
+    predicted = read_table(spark, root, "mask_logits").select(
+        "file_name", "run_name", "height", "width", rasters.predicted_classes().alias("pred"))
+    pairs = rasters.truth_prediction_pairs(read_table(spark, root, "field_masks"), predicted, palette)
     cells = pairs.select("run_name", F.posexplode(rasters.confusion_counts(n)))
     pooled = cells.groupBy("run_name", F.col("pos").cast("int").alias("_cell")).agg(F.sum("col").alias("count"))
     return pooled.select(
@@ -309,27 +313,21 @@ r AS (SELECT file_name, row_number() OVER (ORDER BY ('0x' || substr(md5('42:' ||
 SELECT file_name, CAST(i % 5 + 1 AS INTEGER) AS fold FROM r
 """
 
-_PREDICTORS: dict = {}
-
 
 def predict_masks(images: DataFrame, make_predictor: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
     """Run a caller-supplied model over every readable image.
 
-    ``make_predictor()`` builds the model once per Python worker; the model
-    maps an H x W x 3 uint8 image to an H x W array of class ids. Images are
-    handed over in Arrow batches and the result is one class map per image.
+    ``make_predictor()`` builds the model once per task; the model maps an
+    H x W x 3 uint8 image to an H x W array of class ids. Images are handed
+    over in Arrow batches and the result is one class map per image.
     """
 
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def predict(data: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
-        key = id(make_predictor)
-        if key not in _PREDICTORS:
-            _PREDICTORS[key] = make_predictor()
-        model = _PREDICTORS[key]
-        out = []
-        for d, hh, ww, cc in zip(data.to_numpy(), h.to_numpy(), w.to_numpy(), c.to_numpy(), strict=True):
-            out.append(np.asarray(model(px.to_rgb(d, hh, ww, cc)), dtype=np.int32).ravel())
-        return pd.Series(out)
+    def predict(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        model = make_predictor()
+        for batch in batches:
+            yield pd.Series([np.asarray(model(px.to_rgb(*image)), dtype=np.int32).ravel()
+                             for image in zip(*[column.to_numpy() for column in batch], strict=True)])
 
     ok = images.where(rasters.readable())
     return ok.select("file_name", "height", "width", predict("data", "height", "width", "n_channels").alias("classes"))
