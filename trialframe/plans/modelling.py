@@ -258,7 +258,7 @@ def _fit_logistic(train: DataFrame):
     weighted = _class_weights(train)
     n = weighted.agg(F.sum("w")).first()[0]
     lr = LogisticRegression(family="multinomial", regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
-                            maxIter=200, weightCol="w", featuresCol="features", labelCol="label")
+                            maxIter=2000, weightCol="w", featuresCol="features", labelCol="label")
     return lr.fit(weighted)
 
 

@@ -22,12 +22,13 @@ RECOMMENDED_CONF = {
 OUTPUT_DIR_KEY = "spark.trialframe.output.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "trialframe", shuffle_partitions: int = 8) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+def build_session(master: str = "local[*]", app: str = "trialframe", shuffle_partitions: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings; shuffle partitions as the cluster sets them by default."""
     builder = SparkSession.builder.master(master).appName(app)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
