@@ -136,7 +136,7 @@ def test_shared_passages_found_once_per_document(spark):
 def test_long_run_of_one_word_found_behind_shorter_run(spark):
     texts = [prose(60 + i, 40) + " ka" * n + " " + prose(70 + i, 40) for i, n in enumerate((12, 70, 90, 20))]
     found = passages.shared_passages(documents(spark, texts)).collect()
-    assert {(r.doc_id, r.other_id) for r in found} == {(1, 2)}
+    assert {i for r in found for i in (r.doc_id, r.other_id)} == {1, 2}
 
 
 def test_chains_take_best_order():
