@@ -93,6 +93,11 @@ def resample_weights(n_in: int, n_out: int) -> np.ndarray:
     return w
 
 
+def enlarge(planes: np.ndarray, height: int, width: int) -> np.ndarray:
+    """Class planes (class, row, column) enlarged linearly to ``height`` x ``width``."""
+    return resample_weights(planes.shape[1], height) @ planes @ resample_weights(planes.shape[2], width).T
+
+
 def resize_bilinear(rgb: np.ndarray, size: int) -> np.ndarray:
     """Bilinear resize to size x size, antialiased when shrinking."""
     wy = resample_weights(rgb.shape[0], size)

@@ -243,6 +243,19 @@ def truth_prediction_pairs(masks: DataFrame, logits: DataFrame, palette: list[tu
     return joined.where((F.col("_th") == F.col("height")) & (F.col("_tw") == F.col("width"))).drop("_th", "_tw")
 
 
+def enlarged_classes(logits: str = "logits", n_classes: str = "n_classes", size: tuple[str, str] = ("height", "width"),
+                     target: tuple[str, str] = ("target_height", "target_width")) -> Column:
+    """Class map at the ``target`` size from logits at a smaller ``size``, each class plane enlarged linearly first."""
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def classes(z: pd.Series, k: pd.Series, h: pd.Series, w: pd.Series, th: pd.Series, tw: pd.Series) -> pd.Series:
+        return pd.Series([
+            px.argmax_classes(px.enlarge(px.logits_matrix(zz, kk).reshape(kk, hh, ww), hhh, www).reshape(kk, -1))
+            for zz, kk, hh, ww, hhh, www in _rows(z, k, h, w, th, tw)])
+
+    return classes(logits, n_classes, *size, *target)
+
+
 def confusion_counts(n_labels: int) -> Column:
     """Per pair of class maps, the n_labels x n_labels pixel counts (truth-major); labels outside are ignored."""
 

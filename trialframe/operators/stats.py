@@ -351,9 +351,9 @@ def density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on an evenly spaced grid.
 
     Bandwidth ``h = s * n^(-1/5)``; the grid runs from ``min - 3h`` to
-    ``max + 3h``. Each row contributes to every grid point inside one
-    generated loop that is aggregated before any shuffle, so only
-    ``points`` partial sums per task leave the executor.
+    ``max + 3h``. Equal values are counted first, so each distinct value
+    meets every grid point once, and only ``points`` partial sums per task
+    leave the executor.
     """
     n, lo, hi, s = value_range(df, value)
     spark = df.sparkSession
@@ -368,11 +368,11 @@ def density(df: DataFrame, value: str, points: int = 200) -> DataFrame:
     step = (stop - start) / (points - 1)
     v = nan_to_null(col(value).cast("double"))
     point = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
-    expanded = df.where(v.isNotNull()).select(v.alias("v"), point)
+    expanded = df.where(v.isNotNull()).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n")).select("v", "n", point)
     x = F.lit(start) + (F.col("point") - 1) * F.lit(step)
     u = (x - F.col("v")) / F.lit(h)
     kernel = F.exp(F.lit(-0.5) * u * u) / F.lit((2 * 3.141592653589793) ** 0.5)
-    sums = expanded.groupBy("point").agg(F.sum(kernel).alias("_k"))
+    sums = expanded.groupBy("point").agg(F.sum(kernel * F.col("n")).alias("_k"))
     return sums.select(
         F.col("point").cast("int").alias("point"),
         (F.lit(start) + (F.col("point") - 1) * F.lit(step)).alias("x"),

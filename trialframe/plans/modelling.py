@@ -17,7 +17,7 @@ from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions import col, is_usable
@@ -431,28 +431,32 @@ def smooth_yield_trend(spark: SparkSession, root: str, points: int = 50, frac: f
     """Local linear fits of yield on season rain at evenly spaced rain values (span two thirds).
 
     At each grid point the bandwidth is the distance within which the
-    nearest ``frac`` of the plots lie (an approximate quantile of distances);
-    plots get tricube weights and a weighted least-squares line is fitted.
-    Every plot contributes to every grid point inside one generated loop
-    that is aggregated before the shuffle.
+    nearest ``frac`` of the plots lie; plots get tricube weights and a
+    weighted least-squares line is fitted. Plots of a trial share their rain,
+    so counts and yield sums per rain value stand for them, and only these
+    few rows are repeated for every grid point.
     """
     rows = usable_yield(fused_inputs(spark, root, ["GrainYield_gm2"], present="GrainYield_gm2")).where(is_usable("Total_Rain"))
     rows = rows.select(F.col("Total_Rain").alias("x"), F.col("GrainYield_gm2").alias("y"))
-    lo, hi = rows.agg(F.min("x"), F.max("x")).first()
+    rows = _stored(rows.groupBy("x").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y")))
+    lo, hi, total = rows.agg(F.min("x"), F.max("x"), F.sum("n")).first()
     if lo is None:
         return spark.createDataFrame([], "point int, rain double, fitted_yield double, weight double")
     step = (hi - lo) / (points - 1) if hi > lo else 0.0
-    expanded = rows.select("x", "y", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    expanded = rows.select("x", "n", "y", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     expanded = expanded.withColumn("g", F.lit(lo) + (F.col("point") - 1) * F.lit(step))
     dist = F.abs(F.col("x") - F.col("g"))
-    bw = expanded.groupBy("point").agg(F.percentile_approx(dist, frac, 10_000).alias("_d"))
+    within = F.sum("n").over(Window.partitionBy("point").orderBy(dist))
+    bw = expanded.select("point", dist.alias("_d"), within.alias("_n")).where(F.col("_n") >= frac * total)
+    bw = bw.groupBy("point").agg(F.min("_d").alias("_d"))
     w = expanded.join(bw, "point").select(
-        "point", "g", "x", "y",
+        "point", "g", "x", "n", "y",
         F.when(dist < F.col("_d"), F.pow(1 - F.pow(dist / F.col("_d"), 3), 3)).otherwise(0.0).alias("w"),
     )
     sums = w.groupBy("point", "g").agg(
-        F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("x")).alias("swx"), F.sum(F.col("w") * F.col("y")).alias("swy"),
-        F.sum(F.col("w") * F.col("x") * F.col("x")).alias("swxx"), F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"),
+        F.sum(F.col("w") * F.col("n")).alias("sw"), F.sum(F.col("w") * F.col("n") * F.col("x")).alias("swx"),
+        F.sum(F.col("w") * F.col("y")).alias("swy"), F.sum(F.col("w") * F.col("n") * F.col("x") * F.col("x")).alias("swxx"),
+        F.sum(F.col("w") * F.col("x") * F.col("y")).alias("swxy"),
     )
     den = F.col("sw") * F.col("swxx") - F.col("swx") * F.col("swx")
     slope = F.try_divide(F.col("sw") * F.col("swxy") - F.col("swx") * F.col("swy"), F.when(den != 0, den))

@@ -179,6 +179,26 @@ def pooled_confusion(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     ), n
 
 
+def coarse_logits_iou(masks: DataFrame, logits: DataFrame, palette: DataFrame) -> DataFrame:
+    """IoU per run and class of models whose ``logits`` are smaller than the masks.
+
+    Logits are enlarged to their mask's size before each pixel's class is
+    chosen. A class that neither masks nor predictions have scores 0. Unreadable
+    masks and rows without logits are left out.
+    """
+    entries = rasters.read_palette(palette)
+    n = _n_labels(entries)
+    truth = masks.where(rasters.readable()).select(
+        "file_name", F.col("height").alias("target_height"), F.col("width").alias("target_width"),
+        rasters.class_maps(masks, entries).alias("truth"))
+    pairs = logits.where("size(logits) > 0").join(truth, "file_name").select(
+        "run_name", "truth", rasters.enlarged_classes().alias("pred"))
+    cells = pairs.select("run_name", F.posexplode(rasters.confusion_counts(n)))
+    counts = cells.select("run_name", (F.col("pos") / n).cast("int").alias("truth"), (F.col("pos") % n).alias("pred"), F.col("col").alias("count"))
+    scores = rasters.iou_table(counts, "run_name", n).where(F.col("class_id").isin([c for c, _ in entries]))
+    return scores.select("run_name", "class_id", (F.col("tp") + F.col("fn")).alias("truth_pixels"), F.coalesce("iou", F.lit(0.0)).alias("iou"))
+
+
 def pixel_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Pooled pixel counts of truth against predicted class per model run, zero cells included."""
     return pooled_confusion(spark, root)[0]
