@@ -57,3 +57,22 @@ def test_smooth_trend_equals_weighted_lines(spark, monkeypatch):
         weight = np.where(far < reach, (1 - (far / reach) ** 3) ** 3, 0)
         slope, level = np.polyfit(rain, grain, 1, w=np.sqrt(weight))
         assert r.fitted_yield == pytest.approx(slope * at + level) and r.weight == pytest.approx(weight.sum())
+
+
+def test_label_loss_of_resized_masks(spark):
+    folder = data_root("sf0.001")
+    colours = {tuple(r.color): r.class_id for r in spark.read.parquet(f"{folder}/class_palette.parquet").collect()}
+    expected = {(s, c): [0, 0, 0] for s in (256, 512) for c in colours.values()}
+    for r in spark.read.parquet(f"{folder}/camera_masks.parquet").where("height > 0").collect():
+        rgb = np.frombuffer(r.data, np.uint8).reshape(r.height, r.width, r.n_channels)[:, :, :3]
+        before = np.zeros((r.height, r.width), int)
+        for colour, c in colours.items():
+            before[(rgb == colour).all(axis=2)] = c
+        for s in (256, 512):
+            small = before[[(2 * i + 1) * r.height // (2 * s) for i in range(s)]][:, [(2 * i + 1) * r.width // (2 * s) for i in range(s)]]
+            after = small[[(2 * i + 1) * s // (2 * r.height) for i in range(r.height)]][:, [(2 * i + 1) * s // (2 * r.width) for i in range(r.width)]]
+            for c in colours.values():
+                old, new = before == c, after == c
+                expected[s, c] = [a + int(b.sum()) for a, b in zip(expected[s, c], (old, old & ~new, new & ~old), strict=True)]
+    found = {(r.size, r.class_id): [r.pixels, r.lost, r.gained] for r in g.resized_mask_label_loss(spark, folder).collect()}
+    assert found == expected

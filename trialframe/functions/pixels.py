@@ -107,6 +107,14 @@ def resize_bilinear(rgb: np.ndarray, size: int) -> np.ndarray:
     return np.clip(np.rint(out), 0, 255).astype(np.uint8)
 
 
+def resize_and_back(classes: np.ndarray, size: int) -> np.ndarray:
+    """A class map resized to ``size`` x ``size`` by nearest neighbour and back to its own shape."""
+    for axis, length in enumerate(classes.shape):
+        kept = (2 * np.arange(size) + 1) * length // (2 * size)
+        classes = classes.take(kept[(2 * np.arange(length) + 1) * size // (2 * length)], axis=axis)
+    return classes
+
+
 def resize_nearest(rgb: np.ndarray, size: int) -> np.ndarray:
     """Nearest-neighbour resize to size x size (labels stay exact palette colours)."""
     ys = np.minimum(((np.arange(size) + 0.5) * rgb.shape[0] / size).astype(np.int64), rgb.shape[0] - 1)

@@ -243,6 +243,16 @@ def truth_prediction_pairs(masks: DataFrame, logits: DataFrame, palette: list[tu
     return joined.where((F.col("_th") == F.col("height")) & (F.col("_tw") == F.col("width"))).drop("_th", "_tw")
 
 
+def resized_and_back(size: int, classes: str = "truth") -> Column:
+    """A class map after resizing to ``size`` x ``size`` by nearest neighbour and back."""
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def back(maps: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
+        return pd.Series([px.resize_and_back(np.asarray(m).reshape(hh, ww), size).ravel() for m, hh, ww in _rows(maps, h, w)])
+
+    return back(classes, "height", "width")
+
+
 def enlarged_classes(logits: str = "logits", n_classes: str = "n_classes", size: tuple[str, str] = ("height", "width"),
                      target: tuple[str, str] = ("target_height", "target_width")) -> Column:
     """Class map at the ``target`` size from logits at a smaller ``size``, each class plane enlarged linearly first."""

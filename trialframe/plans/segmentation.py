@@ -24,12 +24,13 @@ from trialframe.sources.tables import read_table as _read, spread
 # Class weights of the boundary-aware loss (Background, Stem, Head, Leaf).
 CLASS_WEIGHTS = (1.0, 3.0, 3.0, 2.0)
 HEAD_CLASS = 2
+TRAINING_SIZES = (256, 512)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Image, mask and logit tables spread over the cluster for per-image work; small tables as they are."""
     df = _read(spark, root, name)
-    return spread(df) if name in ("field_images", "field_masks", "mask_logits") else df
+    return spread(df) if name in ("field_images", "field_masks", "camera_masks", "mask_logits") else df
 
 
 def _palette(spark: SparkSession, root: str) -> list[tuple[int, list[int]]]:
@@ -199,6 +200,23 @@ def coarse_logits_iou(masks: DataFrame, logits: DataFrame, palette: DataFrame) -
     return scores.select("run_name", "class_id", (F.col("tp") + F.col("fn")).alias("truth_pixels"), F.coalesce("iou", F.lit(0.0)).alias("iou"))
 
 
+def resized_mask_label_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Pixels of each class that resizing the camera masks to each training size loses and gains.
+
+    Masks are resized by nearest neighbour and back, then compared with themselves,
+    which shows how much of thin stems and leaves a network can still learn.
+    """
+    palette = _palette(spark, root)
+    n = _n_labels(palette)
+    masks = read_table(spark, root, "camera_masks").where(rasters.readable())
+    maps = masks.select("height", "width", rasters.class_maps(masks, palette).alias("truth"))
+    sizes = F.array(*[F.struct(F.lit(s).alias("size"), rasters.resized_and_back(s).alias("pred")) for s in TRAINING_SIZES])
+    cells = maps.select("truth", F.inline(sizes)).select("size", F.posexplode(rasters.confusion_counts(n)))
+    counts = cells.select("size", (F.col("pos") / n).cast("int").alias("truth"), (F.col("pos") % n).alias("pred"), F.col("col").alias("count"))
+    scores = rasters.iou_table(counts, "size", n).where(F.col("class_id").isin([c for c, _ in palette]))
+    return scores.select("size", "class_id", (F.col("tp") + F.col("fn")).alias("pixels"), F.col("fn").alias("lost"), F.col("fp").alias("gained"), "iou")
+
+
 def pixel_confusion(spark: SparkSession, root: str) -> DataFrame:
     """Pooled pixel counts of truth against predicted class per model run, zero cells included."""
     return pooled_confusion(spark, root)[0]
