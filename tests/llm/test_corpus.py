@@ -133,6 +133,14 @@ def test_shared_passages_found_once_per_document(spark):
         assert texts[r.doc_id].split()[r.start : r.end] == passage.split() and r.similarity == 1.0
 
 
+def test_passages_around_different_text_are_all_found(spark):
+    head, foot = prose(90, 60), prose(91, 55)
+    texts = [f"{head} {prose(92 + i, n)} {foot}" for i, n in enumerate((100, 100, 400))]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    spans = {(r.doc_id, r.other_id, " ".join(texts[r.doc_id].split()[r.start : r.end])) for r in found}
+    assert spans == {(i, 0, text) for i in (1, 2) for text in (head, foot)}
+
+
 def test_long_run_of_one_word_found_behind_shorter_run(spark):
     texts = [prose(60 + i, 40) + " ka" * n + " " + prose(70 + i, 40) for i, n in enumerate((12, 70, 90, 20))]
     found = passages.shared_passages(documents(spark, texts)).collect()
