@@ -141,6 +141,18 @@ def test_passages_around_different_text_are_all_found(spark):
     assert spans == {(i, 0, text) for i in (1, 2) for text in (head, foot)}
 
 
+def test_edited_passages_are_found(spark):
+    draw, texts = random.Random(93), []
+    for i in range(60):
+        words = prose(100 + i, 60).split()
+        edited = words.copy()
+        for k in draw.sample(range(60), 6):
+            edited[k] = f"edit{k}"
+        texts += [f"{prose(200 + i, 50)} {' '.join(w)} {prose(300 + i, 50 + n)}" for n, w in enumerate((words, edited))]
+    found = {(r.doc_id, r.other_id) for r in passages.shared_passages(documents(spark, texts)).collect()}
+    assert len(found & {(i + 1, i) for i in range(0, 120, 2)}) >= 57
+
+
 def test_long_run_of_one_word_found_behind_shorter_run(spark):
     texts = [prose(60 + i, 40) + " ka" * n + " " + prose(70 + i, 40) for i, n in enumerate((12, 70, 90, 20))]
     found = passages.shared_passages(documents(spark, texts)).collect()
