@@ -153,6 +153,13 @@ def test_edited_passages_are_found(spark):
     assert len(found & {(i + 1, i) for i in range(0, 120, 2)}) >= 57
 
 
+def test_every_copy_within_a_document_is_found(spark):
+    foot = prose(94, 60)
+    texts = [f"{prose(95, 50)} {foot}", " ".join(f"{prose(400 + i, 90)} {foot}" for i in range(10))]
+    found = passages.shared_passages(documents(spark, texts)).where("doc_id = 1").collect()
+    assert sorted((r.start, r.end) for r in found) == [(150 * i + 90, 150 * i + 150) for i in range(10)]
+
+
 def test_long_run_of_one_word_found_behind_shorter_run(spark):
     texts = [prose(60 + i, 40) + " ka" * n + " " + prose(70 + i, 40) for i, n in enumerate((12, 70, 90, 20))]
     found = passages.shared_passages(documents(spark, texts)).collect()
