@@ -160,6 +160,13 @@ def test_every_copy_within_a_document_is_found(spark):
     assert sorted((r.start, r.end) for r in found) == [(150 * i + 90, 150 * i + 150) for i in range(10)]
 
 
+def test_passage_of_lines_that_others_hold_singly_is_found(spark):
+    lines = [prose(96, 30), prose(97, 30)]
+    texts = [f"{prose(500 + i, 60)} {line} {prose(600 + i, 60)}" for i, line in enumerate([*lines, " ".join(lines), " ".join(lines)])]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found] == [(3, 60, 120, 2, 60, 120)]
+
+
 def test_long_run_of_one_word_found_behind_shorter_run(spark):
     texts = [prose(60 + i, 40) + " ka" * n + " " + prose(70 + i, 40) for i, n in enumerate((12, 70, 90, 20))]
     found = passages.shared_passages(documents(spark, texts)).collect()
