@@ -257,6 +257,16 @@ def test_quality_agrees_with_labels(spark):
     assert (found["keep"] == (found["quality"] == 1)).mean() > 0.9
 
 
+def test_toxic_documents_are_found_in_every_language(spark):
+    folder = data_root("sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    model = quality.train_quality_model(docs.where("doc_id % 2 = 0"), labels=labels.where("doc_id % 2 = 0"))
+    held_out = docs.where("doc_id % 2 = 1").join(docs.where("doc_id % 2 = 0").select("text"), "text", "left_anti")
+    found = quality.score_documents(held_out, model).join(labels.where("quality = 1"), "doc_id").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    kept = found.groupby(["toxic", "lang"])["keep"].mean()
+    assert len(kept[1]) == 4 and kept[1].max() < 0.2 and kept[0].min() > 0.9, (model.beginnings, kept)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     benchmark = spark.createDataFrame([], "item_id bigint, text string")

@@ -2,14 +2,15 @@
 
 Each labeller looks for one sign of bad text and votes where it finds it; several
 may find the same fault. Expectation-maximisation over the vote patterns estimates
-how far each labeller can be trusted, without any true labels. The resulting posteriors are the training
+how far each labeller can be trusted. One labeller counts words with beginnings that mark toxic
+documents, learnt for every language from a bounded sample of labelled ones; the others need no labels. The resulting posteriors are the training
 labels of a linear model over hashed words and measures, which scores every document.
 """
 
 from __future__ import annotations
 
 import zlib
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,15 @@ LABELLERS = {
     "lone_marks": 0.2,
     "repetition": 0.7,
     "abuse": 1.0,
+    "learnt_abuse": 0.01,
 }
+# Beginnings of so many letters are learnt from about LABELLED_ROWS documents. They are in at least this share of a
+# language's toxic documents, and so many times as often as in its others.
+BEGINNINGS = range(4, 9)
+LABELLED_ROWS = 4_000
+LEAST_TOXIC = 5
+TOXIC_SHARE = 0.3
+TOXIC_LIFT = 5
 REPETITION_WORDS = 50
 BUCKETS = 1 << 18
 SAMPLE_ROWS = 10_000
@@ -46,10 +55,10 @@ RATE = 0.1
 KEEP_SCORE = 0.5
 
 
-def measure(text: bytes) -> tuple[list[float], set[bytes]]:
+def measure(text: bytes, beginnings: tuple[str, ...] = ()) -> tuple[list[float], set[bytes]]:
     """Value of every labeller's measure, and the distinct words in lower case."""
     raw, words = text.split(), text.translate(PLAIN).split()
-    distinct = set(words)
+    distinct, starts = set(words), tuple(b.encode() for b in beginnings)
     solid = max(1, len(text) - text.count(b" ") - text.count(b"\n"))
     letters = len(text) - len(text.translate(None, LETTERS))
     return [
@@ -60,6 +69,7 @@ def measure(text: bytes) -> tuple[list[float], set[bytes]]:
         max(0, len(raw) - len(words)) / max(1, len(raw)),
         1 - len(distinct) / len(words) if len(words) >= REPETITION_WORDS else 0.0,
         float(len(distinct & ABUSIVE)),
+        sum(w.startswith(starts) for w in distinct) / max(1, len(distinct)) if starts else 0.0,
     ], distinct
 
 
@@ -97,10 +107,11 @@ def label_patterns(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Weight of every hashed feature, and the intercept."""
+    """Weight of every hashed feature, the intercept, and the learnt beginnings of abusive words."""
 
     weights: np.ndarray
     intercept: float
+    beginnings: tuple[str, ...] = ()
 
     def score(self, buckets: np.ndarray) -> float:
         """Probability that a document with these features is good."""
@@ -121,43 +132,81 @@ def fit_scorer(rows: list[np.ndarray], targets: np.ndarray) -> QualityModel:
     return QualityModel(weights.astype(np.float32), intercept)
 
 
-def vote_pattern(text: Column | str) -> Column:
+def abusive_beginnings(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tuple[str, ...]:
+    """Word beginnings that mark toxic documents of any language.
+
+    Reads about ``rows`` of ``labels`` (``doc_id``, ``toxic``) with their ``docs`` (``doc_id``, ``text``, ``lang``);
+    copies of a text count once. Only the chosen beginnings reach the driver.
+    """
+
+    def column(texts: pa.Array) -> pa.Array:
+        words = ({w.decode(errors="ignore") for w in (t or b"").translate(PLAIN).split()} for t in texts.cast(pa.binary()).to_pylist())
+        return pa.array([list({w[:n] for w in found for n in BEGINNINGS if len(w) >= n}) for found in words], pa.list_(pa.string()))
+
+    sample = bounded_sample(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id", rows)
+    known = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang")).join(sample, "doc_id").dropDuplicates(["text"])
+    known = known.select("lang", "toxic", F.arrow_udf(column, "array<string>")("text").alias("starts")).persist()
+    toxic, clean = F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)
+    sizes = known.groupBy("lang").agg(toxic.alias("all_toxic"), clean.alias("all_clean")).where(F.col("all_toxic") >= LEAST_TOXIC)
+    counts = known.select("lang", "toxic", F.explode("starts").alias("start")).groupBy("lang", "start").agg(toxic.alias("in_toxic"), clean.alias("in_clean"))
+    share = F.col("in_toxic") / F.col("all_toxic")
+    telling = (share >= TOXIC_SHARE) & (share >= TOXIC_LIFT * F.col("in_clean") / F.greatest("all_clean", F.lit(1)))
+    found = {r.start: r.most for r in counts.join(sizes, "lang").where(telling).groupBy("start").agg(F.max("in_toxic").alias("most")).collect()}
+    known.unpersist()
+    # A longer beginning that marks nearly as many documents is the more exact one.
+    exact = {s for s in found if not any(t != s and t.startswith(s) and found[t] >= 0.9 * found[s] for t in found)}
+    return tuple(sorted(s for s in exact if not any(s[:n] in exact for n in range(1, len(s)))))
+
+
+def vote_pattern(text: Column | str, beginnings: tuple[str, ...] = ()) -> Column:
     """Vote pattern of a text column; a null text is empty."""
 
     def column(texts: pa.Array) -> pa.Array:
-        return pa.array([vote(measure(t or b"")[0]) for t in texts.cast(pa.binary()).to_pylist()], pa.int32())
+        return pa.array([vote(measure(t or b"", beginnings)[0]) for t in texts.cast(pa.binary()).to_pylist()], pa.int32())
 
     return F.arrow_udf(column, "int")(text)
 
 
 def quality_score(text: Column | str, model: QualityModel) -> Column:
-    """Probability that a text is good; 0 for texts without words."""
+    """Probability that a text is good; 0 for texts without words.
+
+    Otherwise good words can't make up for learnt abuse: its vote leaves the chance that it is wrong at most.
+    """
+
+    def score(values: list[float], distinct: set[bytes]) -> float:
+        most = 1 - PRESUMED_RIGHT if values[-1] >= LABELLERS["learnt_abuse"] else 1.0
+        return min(most, model.score(features(values, distinct))) if distinct else 0.0
 
     def column(texts: pa.Array) -> pa.Array:
-        found = (measure(t or b"") for t in texts.cast(pa.binary()).to_pylist())
-        return pa.array([model.score(features(v, d)) if d else 0.0 for v, d in found], pa.float64())
+        found = (measure(t or b"", model.beginnings) for t in texts.cast(pa.binary()).to_pylist())
+        return pa.array([score(v, d) for v, d in found], pa.float64())
 
     return F.arrow_udf(column, "double")(text)
 
 
-def train_quality_model(docs: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
+def train_quality_model(docs: DataFrame, rows: int = SAMPLE_ROWS, labels: DataFrame | None = None) -> QualityModel:
     """Fit on ``docs`` (``doc_id``, ``text``): votes of all of them, and the words of about ``rows``.
 
+    With ``labels`` (``doc_id``, ``toxic``), abusive words of every language in ``docs`` (``lang``) are learnt first.
     Only the count of every vote pattern and the hashed features of the sample reach the driver.
     """
-    counts = docs.select(vote_pattern("text").alias("pattern")).groupBy("pattern").count().sort("pattern").toPandas()
+    beginnings = () if labels is None else abusive_beginnings(docs, labels)
+    counts = docs.select(vote_pattern("text", beginnings).alias("pattern")).groupBy("pattern").count().sort("pattern").toPandas()
     if not len(counts):
         return QualityModel(np.zeros(BUCKETS, np.float32), 0.0)
     good = dict(zip(counts["pattern"].tolist(), label_patterns(counts["pattern"].to_numpy(), counts["count"].to_numpy()), strict=True))
 
     def column(texts: pa.Array) -> pa.Array:
-        found = [measure(t or b"") for t in texts.cast(pa.binary()).to_pylist()]
+        found = [measure(t or b"", beginnings) for t in texts.cast(pa.binary()).to_pylist()]
         return pa.array([{"pattern": vote(v), "buckets": features(v, d)} for v, d in found],
                         pa.struct([("pattern", pa.int32()), ("buckets", pa.list_(pa.int64()))]))
 
     hashed = F.arrow_udf(column, "pattern int, buckets array<bigint>")("text")
     sample = bounded_sample(docs.select("doc_id", "text"), "doc_id", rows).select("doc_id", hashed.alias("row")).select("doc_id", "row.*").sort("doc_id").toPandas()
-    return fit_scorer(list(sample["buckets"]), np.array([good.get(p, 0.5) for p in sample["pattern"]]))
+    # Learnt abuse is judged by its vote; its documents would teach that the other words of their language are bad.
+    sample = sample[sample["pattern"] < 1 << list(LABELLERS).index("learnt_abuse")]
+    model = fit_scorer(list(sample["buckets"]), np.array([good.get(p, 0.5) for p in sample["pattern"]]))
+    return replace(model, beginnings=beginnings)
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -168,4 +217,4 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality of all ``documents``."""
     docs = read_table(spark, root, "documents")
-    return score_documents(docs, train_quality_model(docs))
+    return score_documents(docs, train_quality_model(docs, labels=read_table(spark, root, "labels")))
