@@ -148,7 +148,7 @@ def test_edited_passages_are_found(spark):
         edited = words.copy()
         for k in draw.sample(range(60), 6):
             edited[k] = f"edit{k}"
-        texts += [f"{prose(200 + i, 50)} {' '.join(w)} {prose(300 + i, 50 + n)}" for n, w in enumerate((words, edited))]
+        texts += [f"{prose(1000 + 2 * i + n, 50)} {' '.join(w)} {prose(2000 + 2 * i + n, 50)}" for n, w in enumerate((words, edited))]
     found = {(r.doc_id, r.other_id) for r in passages.shared_passages(documents(spark, texts)).collect()}
     assert len(found & {(i + 1, i) for i in range(0, 120, 2)}) >= 57
 
