@@ -8,6 +8,7 @@ documents compress well that way and can be read without their neighbours.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import re
@@ -31,7 +32,9 @@ SEGMENT_BYTES = 1 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_ROWS = 1000
 SAMPLE_PIECE = 8 << 10
-CACHED_WORDS = 400_000
+CACHE_BYTES = 128 << 20
+# A string, its ids and their places in the table, beside their contents.
+WORD_BYTES = 200
 WORDS_PER_CALL = 100
 
 ENCODE_ROWS = 1024
@@ -63,6 +66,8 @@ class WordEncoder:
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def _learn(self, words: list[str]) -> None:
         groups = [" " + " ".join(words[i : i + WORDS_PER_CALL]) for i in range(0, len(words), WORDS_PER_CALL)]
@@ -78,10 +83,14 @@ class WordEncoder:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         plain = [not (DOUBLE_BLANK.search(t) and LONG_BLANK.search(t) or any(s in t for s in self.special)) for t in texts]
         split = [t.split(" ") if p else [] for t, p in zip(texts, plain, strict=True)]
-        if len(self.words) > CACHED_WORDS:
-            self.words = {}
+        # Words in use stay known: they move back from the older half of the cache.
+        if self.size > CACHE_BYTES // 2:
+            self.words, self.older, self.size = {}, self.words, 0
         new = set().union(*(s[1:] for s in split)) - self.words.keys()
-        self._learn([w for w in new if w])
+        self.size += sum(map(len, new)) * 4 + len(new) * WORD_BYTES
+        back = new & self.older.keys()
+        self.words.update((w, self.older[w]) for w in back)
+        self._learn([w for w in new - back if w])
         self.words[""] = self._whole(" ")
         get = self.words.__getitem__
         return [self._whole(s[0]) + b"".join(map(get, s[1:])) if p else self._whole(t)
@@ -112,6 +121,14 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_json: str) -> None:
     spark.createDataFrame([(name, bytearray(dictionary))], "hash string, content binary").write.parquet(f"{path}/dictionary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Words and ids refer to nothing, so searching them for reference cycles is wasted time.
+        gc.disable()
+        try:
+            yield from segments(batches)
+        finally:
+            gc.enable()
+
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
         shared = {"dict_data": zstandard.ZstdCompressionDict(dictionary)} if dictionary else {}
         compress = zstandard.ZstdCompressor(**shared).compress
