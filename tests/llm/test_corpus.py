@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.conftest import data_root
@@ -249,6 +250,44 @@ def test_language_stage_keeps_prose_only(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(range(20))
 
 
+# Made-up lines in languages that most test rows aren't in.
+OTHER_LANGUAGES = {
+    "ru": "В поле за рекой весь день шёл тихий дождь, и дети ждали солнца.",
+    "ja": "川の向こうの畑では一日中静かな雨が降り、子どもたちは晴れを待っていた。",
+    "pl": "Na polu za rzeką cały dzień padał cichy deszcz, a dzieci czekały na słońce.",
+    "it": "Nel campo oltre il fiume cadeva una pioggia leggera e i bambini aspettavano il sole.",
+}
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_language_stage_keeps_other_languages(spark, copies):
+    rows = [(prose(i, 60), "en") for i in range(40)]
+    rows += [(f"{text} {i}", lang) for lang, text in OTHER_LANGUAGES.items() for i in range(copies)]
+    good = len(rows)
+    rows += [("", "ru"), (None, "ja"), ("12 34", "it"), ("... 5", "en")]
+    docs = spark.createDataFrame([(i, text, lang, "s") for i, (text, lang) in enumerate(rows)], "doc_id bigint, text string, lang string, source string")
+    assert {r.doc_id for r in language.keep_identified(docs).collect()} == set(range(good))
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    docs = documents(spark, [prose(i, 60) for i in range(30)])
+    docs = docs.select("*", *[F.lit(i).alias(name) for i, name in enumerate(["meta.url", "id", "language", "fingerprint", "component_id", "size", "target", "draw"])])
+    benchmark = spark.createDataFrame([(1, prose(99, 40))], "item_id bigint, text string")
+    for kept in (language.keep_identified(docs), simhash.keep_first_of_group(docs), decontaminate.drop_leaking(docs, benchmark), mixing.mix(docs)):
+        assert kept.columns == docs.columns and kept.where("`meta.url` = 0 and id = 1 and draw = 7").count() == kept.count() > 0
+
+
+def test_word_cache_is_bounded_and_keeps_words_in_use(monkeypatch):
+    monkeypatch.setattr(token_store, "CACHE_BYTES", 100_000)
+    encoder = token_store.WordEncoder(token_store.read_tokenizer())
+    for i in range(40):
+        # Made-up "words" as long as sentences, as in texts without spaces.
+        texts = [f"a word {chr(0x4E00 + i) * 200}{j} {chr(0x4E00 + i) * 200}" for j in range(20)]
+        assert encoder.encode(texts) == [encoder._whole(t) for t in texts]
+        assert " ".join(encoder.words).count("word") == 1
+        assert sum(map(len, encoder.words)) + sum(map(len, encoder.older)) < 60_000
+
+
 def test_quality_agrees_with_labels(spark):
     folder = data_root("sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -17,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialframe.llm.text import bounded_sample, text_blocks
+from trialframe.functions import col
+from trialframe.llm.text import SAMPLE_STEPS, text_blocks
 from trialframe.session import checkpoint_dir
 from trialframe.sources.tables import read_table
 
-LANGUAGES = ("de", "en", "es", "fr")
 UNKNOWN = "und"
+# Stands for every language where no text says which one it is in.
+UNLABELLED = "mul"
+MOST_LANGUAGES = 64
+LEAST_ROWS = 20
 BUCKETS = 1 << 16
 SAMPLE_ROWS = 20_000
 UNKNOWN_PRIOR = 1e-3
@@ -58,13 +62,25 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return (packed * np.uint32(2654435761)) >> np.uint32(16), valid
 
 
-def train_language_model(labelled: DataFrame, languages: tuple[str, ...] = LANGUAGES, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit trigram frequencies on about ``rows`` labelled rows (columns ``doc_id``, ``text``, ``lang``).
+def labelled_languages(labelled: DataFrame, most: int = MOST_LANGUAGES, least: int = LEAST_ROWS) -> dict[str, int]:
+    """The ``most`` frequent values of ``lang`` with their rows; those with fewer than ``least`` rows only if all are so rare."""
+    named = labelled.where((F.trim("lang") != "") & (F.col("lang") != UNKNOWN))
+    counts = {r["lang"]: r["count"] for r in named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most).collect()}
+    return dict(sorted((k, n) for k, n in counts.items() if n >= least)) or dict(sorted(counts.items()))
 
-    Rows with other labels are left out; without any rows every language is
-    equally likely. The counts that reach the driver are bounded by the model's size.
+
+def train_language_model(labelled: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
+    """Fit trigram frequencies of the languages that ``labelled`` names (columns ``doc_id``, ``text``, ``lang``).
+
+    About ``rows`` rows are read, as many of each language, chosen by a hash of ``doc_id``. Without any
+    labels there is one language, ``mul``. The counts that reach the driver are bounded by the model's size.
     """
-    known = bounded_sample(labelled.where(F.col("lang").isin(*languages)).select("doc_id", "lang", "text"), "doc_id", rows)
+    found = labelled_languages(labelled)
+    languages = tuple(found) or (UNLABELLED,)
+    place = F.pmod(F.xxhash64(F.lit("sample"), F.col("doc_id")), F.lit(SAMPLE_STEPS))
+    chosen = reduce(lambda a, b: a | b, [(F.col("lang") == name) & (place < int(min(1.0, rows / len(found) / n) * SAMPLE_STEPS))
+                                         for name, n in found.items()], F.lit(False))
+    known = labelled.where(chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), BUCKETS), np.int64)
@@ -193,12 +209,15 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 def keep_identified(docs: DataFrame, min_probability: float = MIN_PROBABILITY) -> DataFrame:
     """``docs`` without the rows whose language can't be told.
 
-    A row's ``source`` stands for its host and ``lang`` for its declaration.
+    A row's ``source`` stands for its host and ``lang`` for its declaration. A text whose declared
+    language is too rare to be learnt can't be judged, so it stays if it has letters.
     Rows without ``doc_id`` stay.
     """
     model = train_language_model(docs)
-    rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"),
-                       F.lit(None).cast("string").alias("domain"), F.lit(None).cast("string").alias("suffix"))
+    foreign = F.coalesce(~F.col("lang").isin(*model.languages, UNKNOWN, "") & F.col("text").rlike(r"\p{L}"), F.lit(False))
+    rows = docs.where(~foreign).select(
+        F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"),
+        F.lit(None).cast("string").alias("domain"), F.lit(None).cast("string").alias("suffix"))
     found = identify_languages(rows, model)
     rejected = found.where((F.col("language") == UNKNOWN) | (F.col("probability") < min_probability))
-    return docs.join(rejected.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(*map(col, docs.columns))

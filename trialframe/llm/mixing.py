@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialframe.functions import col
 from trialframe.llm.text import text_blocks, word_bounds
 from trialframe.session import checkpoint_dir
 from trialframe.sources.tables import read_table
@@ -151,10 +152,11 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it; rows not taken are gone.
 
-    Empty documents hold no words, so they follow their place in the draw.
+    Empty documents hold no words, so they follow their place in the draw. Column names
+    that begin with ``_mix_`` are reserved.
     """
     checkpoint_dir(docs.sparkSession)
     drawn = draw_keys(docs)
     plan = mixing_plan(drawn.select("doc_id", "source", "_mix_size", "_mix_draw").checkpoint())
     times = times_taken(F.col("_mix_draw"), F.col("doc_id"))
-    return _with_plan(drawn, plan).withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), times))).select(docs.columns)
+    return _with_plan(drawn, plan).withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(1), times))).select(*map(col, docs.columns))

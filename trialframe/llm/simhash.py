@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialframe.functions import col
 from trialframe.llm.components import connected_components
 from trialframe.session import checkpoint_dir
 from trialframe.sources.tables import read_table
@@ -172,4 +173,4 @@ def keep_first_of_group(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int
     Rows without ``doc_id`` stay; rows that repeat a ``doc_id`` stay or go together.
     """
     groups = near_duplicate_groups(docs, width, radius)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*map(col, docs.columns))
