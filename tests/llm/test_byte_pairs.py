@@ -40,6 +40,8 @@ def test_documents_encode_as_the_public_library_does_and_decode_back(spark, rank
         text = texts[3 if row.doc_id is None else row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == public.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+    stored = byte_pairs.encode_and_decode(docs, ranks).select("decoded", byte_pairs.decode_ids("ids", ranks).alias("again"))
+    assert stored.where("decoded = again").count() == len(texts)
     assert byte_pairs.encode_and_decode(docs.limit(0), ranks).count() == 0
 
 

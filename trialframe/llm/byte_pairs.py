@@ -29,9 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Before a single space a new piece always begins.
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 TEXT_STEP = 1 << 20
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 48 << 20
 CACHED_PIECE = 64
-CACHED_PAIRS = 1 << 20
+OUTPUT_ROWS = 256
+CACHED_PAIRS = 1 << 18
 ID_BITS = 24
 ID_MASK = (1 << ID_BITS) - 1
 
@@ -184,24 +185,8 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-def encode_texts(text: Column | str, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text as little-endian unsigned 32-bit integers; ``ranks`` is the content of a rank file.
-
-    Null texts are empty, and empty texts have no ids. Texts of any length are encoded whole, in
-    time proportional to their length. Strings that look like special tokens are ordinary text.
-    """
-
-    def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find, known = regex.compile(pattern), PieceIds(Vocabulary(parse_ranks(ranks)))
-        for texts in batches:
-            yield pa.array([b"".join(b"".join(map(known.__getitem__, pieces)) for pieces in text_pieces(t.as_py() or "", find))
-                            for t in texts], pa.binary())
-
-    return F.arrow_udf(column, "binary")(text)
-
-
 def decode_ids(ids: Column | str, ranks: bytes) -> Column:
-    """The bytes that token ids stand for; null ids stay null."""
+    """The bytes that stored token ids stand for; null ids stay null."""
 
     def column(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
@@ -218,10 +203,28 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode_and_decode(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id``, ``ids`` and ``decoded`` (bytes) for every row of ``docs``; repeated rows stay."""
-    encoded = docs.select("doc_id", encode_texts("text", ranks).alias("ids"))
-    return encoded.select("doc_id", "ids", decode_ids("ids", ranks).alias("decoded"))
+def encode_and_decode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``decoded`` (bytes) for every row of ``docs``.
+
+    ``ranks`` is the content of a rank file. Null texts are empty, and empty texts have no ids. Texts of any length
+    are encoded whole, in time proportional to their length. Strings that look like special tokens are ordinary
+    text. Repeated rows stay.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, find = Vocabulary(parse_ranks(ranks)), regex.compile(pattern)
+        known, token = PieceIds(vocabulary), vocabulary.tokens.__getitem__
+        for batch in batches:
+            # A few rows at a time, so that their ids don't pile up.
+            for first in range(0, batch.num_rows, OUTPUT_ROWS):
+                rows = batch.slice(first, OUTPUT_ROWS)
+                ids = [b"".join(b"".join(map(known.__getitem__, pieces)) for pieces in text_pieces(text.as_py() or "", find))
+                       for text in rows.column(1)]
+                decoded = [b"".join(map(token, np.frombuffer(row, "<u4").tolist())) for row in ids]
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
+                                                 ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids binary, decoded binary")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
