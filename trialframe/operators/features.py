@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialframe.functions import col, is_usable, nan_to_null
+from trialframe.functions import col, is_usable, lenient_date, nan_to_null
 from trialframe.operators.stats import modes
 
 MAX_LEVELS = 10_000
@@ -111,24 +111,31 @@ def one_hot_array(df: DataFrame, column: str, levels: Sequence[str]) -> tuple[Co
     return lv, flags
 
 
-def one_hot_columns(df: DataFrame, column: str, levels: Sequence[str], drop_first: bool = False) -> DataFrame:
-    """Named indicator columns ``<column>_<level>`` in sorted level order."""
-    use = list(levels)[1:] if drop_first else list(levels)
-    return df.select(
-        "*", *[F.when(col(column) == F.lit(x), F.lit(1)).otherwise(F.lit(0)).alias(f"{column}_{x}") for x in use]
-    )
+def pack_indicators(df: DataFrame, prefixes: Sequence[str], name: str = "indicators") -> DataFrame:
+    """Gather all indicator columns that begin with one of ``prefixes`` in one map, from column name to true or false.
+
+    An export has a column for every value that its table held, often thousands; one map is read and passed on as one column.
+    """
+    flags = [f.name for f in df.schema.fields if f.name.startswith(tuple(prefixes))]
+    packed = F.map_from_arrays(F.array(*map(F.lit, flags)), F.array(*[col(c).cast("boolean") for c in flags])) if flags else (
+        F.create_map().cast("map<string,boolean>"))
+    return df.select(*[col(c) for c in df.columns if c not in set(flags)], packed.alias(name))
 
 
-def decode_indicators(df: DataFrame, prefix: str, name: str, baseline: str | None = None) -> DataFrame:
-    """Turn indicator columns ``<prefix><value>`` back into one ``name`` column.
+def decode_indicator(indicators: str | Column, prefix: str, baseline: str | None = None) -> Column:
+    """The value whose indicator ``<prefix><value>`` is true, read from the indicator's name.
 
-    The first true flag wins. A row with no true flag gets ``baseline``, or is
-    dropped when no baseline is given (the encoding dropped that level).
+    ``indicators`` is a map from names to true or false, where a missing name is false. Of several true ones the first by
+    name counts. Without any the result is ``baseline``, the level that an encoding leaves out, or null.
     """
-    flags = [f.name for f in df.schema.fields if f.name.startswith(prefix)]
-    value = F.coalesce(*[F.when(col(c).cast("boolean"), F.lit(c[len(prefix) :])) for c in flags], F.lit(baseline))
-    out = df.withColumn(name, value)
-    return out if baseline is not None else out.where(F.col(name).isNotNull())
+    flags = col(indicators) if isinstance(indicators, str) else indicators
+    true = F.map_keys(F.map_filter(flags, lambda name, flag: name.startswith(prefix) & flag))
+    return F.coalesce(F.array_min(true).substr(F.lit(len(prefix) + 1), F.lit(1 << 30)), F.lit(baseline))
+
+
+def first_token_date(text: str | Column) -> Column:
+    """The date at the beginning of a text that may go on with a time or a remark; null if there is none."""
+    return lenient_date(F.regexp_extract(text, r"^\s*(\S*)", 1))
 
 
 def days_between(start: str | Column, end: str | Column) -> Column:
@@ -146,21 +153,6 @@ def days_since_first(df: DataFrame, date_col: str, name: str = "days") -> DataFr
     return df.withColumn(name, F.datediff(col(date_col), F.lit(first)))
 
 
-def fit_labels(df: DataFrame, label: str, max_levels: int = MAX_LEVELS) -> list[int]:
-    """Sorted distinct labels, truncated to integers, for a zero-based index."""
-    rows = (
-        df.where(is_usable(col(label)))
-        .select(col(label).cast("int").alias("v"))
-        .distinct()
-        .orderBy("v")
-        .limit(max_levels + 1)
-        .collect()
-    )
-    if len(rows) > max_levels:
-        raise ValueError(f"{label} has more than {max_levels} classes")
-    return [r["v"] for r in rows]
-
-
 def label_to_index(label: str | Column, labels: Sequence[int]) -> Column:
     """Zero-based position of the label in the fitted label list (NULL if unseen)."""
     c = col(label) if isinstance(label, str) else label
@@ -174,19 +166,6 @@ def index_to_label(index: str | Column, labels: Sequence[int]) -> Column:
     return F.element_at(F.array(*[F.lit(x) for x in labels]), c.cast("int") + 1)
 
 
-def softmax(scores: Column) -> Column:
-    """Class probabilities from an array of scores (max subtracted first)."""
-    top = F.array_max(scores)
-    exps = F.transform(scores, lambda s: F.exp(s - top))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(exps, lambda x: x / total)
-
-
-def argmax(scores: Column) -> Column:
-    """Zero-based index of the first maximum score."""
-    return F.array_position(scores, F.array_max(scores)).cast("int") - 1
-
-
 def _ols_from_moments(xtx: np.ndarray, xty: np.ndarray) -> np.ndarray:
     """Least-squares coefficients from X'X and X'y; minimum-norm when singular."""
     return np.linalg.lstsq(xtx, xty, rcond=None)[0]

@@ -1,7 +1,5 @@
 """Model fitting on trial tables with MLlib, plus the pieces MLlib lacks.
 
-* Pipelines (fill, scale, encode, assemble) are ``pyspark.ml`` stages, so a
-  fitted pipeline saves, loads and scores any table.
 * The lasso path is chosen by cross-validation from per-fold moment matrices:
   one Spark aggregation gathers X'X, X'y and y'y for every fold, and the 100 x
   5 fits run on those p x p matrices on the driver (they are model-sized).
@@ -14,9 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,46 +27,6 @@ def usable_columns(df: DataFrame, cols: Sequence[str]) -> list[str]:
     return [c for i, c in enumerate(cols) if row[f"_{i}"]]
 
 
-def feature_pipeline(numeric: Sequence[str], categorical: Sequence[str] = (), scale: bool = True,
-                     output: str = "features") -> tuple[Pipeline, list[str]]:
-    """Median fill and scaling of numbers, indicator encoding of categories, one vector.
-
-    Categories are indexed in alphabetical order with a slot for unseen
-    values. Returns the pipeline and the names of the numeric slots.
-    """
-    filled = [f"{c}__filled" for c in numeric]
-    stages = []
-    if numeric:
-        stages.append(Imputer(inputCols=list(numeric), outputCols=filled, strategy="median"))
-        stages.append(VectorAssembler(inputCols=filled, outputCol="_num", handleInvalid="keep"))
-        if scale:
-            stages.append(StandardScaler(inputCol="_num", outputCol="_num_scaled", withMean=True, withStd=True))
-    parts = (["_num_scaled"] if scale else ["_num"]) if numeric else []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", stringOrderType="alphabetAsc", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__oh", dropLast=True, handleInvalid="keep"))
-        parts.append(f"{c}__oh")
-    stages.append(VectorAssembler(inputCols=parts, outputCol=output))
-    return Pipeline(stages=stages), list(numeric)
-
-
-def slot_names(model: PipelineModel, numeric: Sequence[str], categorical: Sequence[str]) -> list[str]:
-    """Names of the assembled vector's slots: numbers, then ``<category>_<level>`` and ``<category>__unknown``."""
-    names = list(numeric)
-    indexers = [s for s in model.stages if hasattr(s, "labels") and hasattr(s, "getInputCol")]
-    for c in categorical:
-        for s in indexers:
-            if s.getInputCol() == c:
-                names += [f"{c}_{level}" for level in s.labels] + [f"{c}__unknown"]
-    return names
-
-
-def first_levels(model: PipelineModel, categorical: Sequence[str]) -> set[str]:
-    """Slot name of each category's first level, which a linear model with an intercept leaves out."""
-    return {f"{s.getInputCol()}_{s.labels[0]}" for s in model.stages
-            if hasattr(s, "labels") and s.getInputCol() in categorical and s.labels}
-
-
 def importances_table(spark, names: Sequence[str], values) -> DataFrame:
     """Named importances (or coefficients) as a DataFrame, largest first."""
     arr = values.toArray() if hasattr(values, "toArray") else np.asarray(values)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialframe.functions import col, is_usable, plain_number, row_total
-from trialframe.operators import joins
+from trialframe.operators import joins, scenarios
 from trialframe.session import output_dir
 from trialframe.sources.sinks import write_parquet
 from trialframe.sources.tables import plots, read_table
@@ -321,22 +321,6 @@ def variance_inflation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def scenario_grid_from_bounds(spark: SparkSession, bounds: list[tuple[str, float, float]], points: int = 5) -> DataFrame:
-    """Every combination of ``points`` evenly spaced values per feature, ends included.
-
-    The id encodes the combination in base ``points``, first feature most
-    significant. Rows are generated by ``spark.range`` in parallel.
-    """
-    d = len(bounds)
-    grid = spark.range(points**d)
-    cols = []
-    for j, (name, lower, upper) in enumerate(bounds):
-        digit = (F.floor(F.col("id") / F.lit(points ** (d - 1 - j))) % points).cast("int")
-        step = (upper - lower) / (points - 1)
-        cols.append((F.lit(lower) + digit * F.lit(step)).alias(name))
-    return grid.select("id", *cols)
-
-
 def fitted_bounds(bounds: DataFrame) -> list[tuple[str, float, float]]:
     """The fences as Python numbers, in feature order (one row per feature)."""
     rows = {r["feature"]: (r["lower"], r["upper"]) for r in bounds.collect()}
@@ -346,7 +330,7 @@ def fitted_bounds(bounds: DataFrame) -> list[tuple[str, float, float]]:
 def scenario_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every combination of five evenly spaced values of each bounded environment predictor."""
     bounds = fitted_bounds(iqr_feature_bounds(spark, root))
-    return scenario_grid_from_bounds(spark, bounds, points=5)
+    return scenarios.scenario_grid(spark, bounds, points=5)
 
 
 SCENARIO_GRID_SQL = f"""

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import col, is_usable
 from trialframe.operators import clustering, features, metrics, models, sampling, scenarios, stats
+from trialframe.operators.preparation import TableFeatures
 from trialframe.plans.fusion import (
     ENVIRONMENT_FEATURES,
     SOIL_CHEMISTRY,
@@ -87,10 +88,8 @@ def _regression_report(pred: DataFrame, label: str = "GrainYield_gm2") -> list[t
 
 def _fit_yield(rows: DataFrame, estimator, numeric=YIELD_NUMERIC, categorical=YIELD_CATEGORICAL, scale=True):
     num = models.usable_columns(rows.where(F.col("split") == "train"), numeric)
-    prep, _ = models.feature_pipeline(num, categorical, scale=scale)
-    model = Pipeline(stages=[*prep.getStages(), estimator]).fit(rows.where(F.col("split") == "train"))
-    names = models.slot_names(model, num, categorical)
-    return model, names
+    model = Pipeline(stages=[TableFeatures(num, categorical, scale), estimator]).fit(rows.where(F.col("split") == "train"))
+    return model, model.stages[0].names
 
 
 def linear_yield_model(spark: SparkSession, root: str) -> DataFrame:
@@ -101,9 +100,8 @@ def linear_yield_model(spark: SparkSession, root: str) -> DataFrame:
     rows = yield_rows(spark, root)
     train = rows.where(F.col("split") == "train")
     num = models.usable_columns(train, YIELD_NUMERIC)
-    prep = models.feature_pipeline(num, YIELD_CATEGORICAL)[0].fit(train)
-    dropped = models.first_levels(prep, YIELD_CATEGORICAL)
-    slots = [(i, n) for i, n in enumerate(models.slot_names(prep, num, YIELD_CATEGORICAL)) if n not in dropped]
+    prep = TableFeatures(num, YIELD_CATEGORICAL).fit(train)
+    slots = [(i, n) for i, n in enumerate(prep.names) if n not in prep.first_levels]
     slicer = VectorSlicer(inputCol="features", outputCol="design", indices=[i for i, _ in slots])
     lr = LinearRegression(featuresCol="design", labelCol="GrainYield_gm2", solver="normal")
     fitted = lr.fit(slicer.transform(prep.transform(train)))
@@ -209,8 +207,7 @@ def hyperparameter_tuning(spark: SparkSession, root: str) -> DataFrame:
     rows = yield_rows(spark, root)
     train = sampling.holdout_split(rows.where(F.col("split") == "train").drop("split", "h"), "PlotID", test=0.25, seed=7)
     num = models.usable_columns(train, YIELD_NUMERIC)
-    prep, _ = models.feature_pipeline(num, YIELD_CATEGORICAL, scale=False)
-    prep_model = prep.fit(train.where(F.col("split") == "train"))
+    prep_model = TableFeatures(num, YIELD_CATEGORICAL, scale=False).fit(train.where(F.col("split") == "train"))
     fit_rows = prep_model.transform(train.where(F.col("split") == "train"))
     valid = prep_model.transform(train.where(F.col("split") == "test"))
     rf = _forest()
@@ -235,8 +232,7 @@ def _class_weights(train: DataFrame) -> DataFrame:
 
 def _frost_prep(train: DataFrame):
     num = models.usable_columns(train, FROST_NUMERIC)
-    prep, _ = models.feature_pipeline(num, FROST_CATEGORICAL, scale=True)
-    return prep.fit(train)
+    return TableFeatures(num, FROST_CATEGORICAL).fit(train)
 
 
 def _report(pred: DataFrame, name: str) -> DataFrame:
@@ -316,7 +312,7 @@ def saved_model_scoring(spark: SparkSession, root: str) -> DataFrame:
     prep = _frost_prep(train)
     logistic = _fit_logistic(prep.transform(train))
     path = output_dir(spark, "frost_model")
-    PipelineModel(stages=[*prep.stages, logistic]).save(path)
+    PipelineModel(stages=[prep, logistic]).save(path)
     loaded = PipelineModel.load(path)
     scored = loaded.transform(rows)
     probs = vector_to_array(F.col("probability"))
@@ -476,8 +472,7 @@ def _environment_model(spark: SparkSession, root: str):
     fused = _stored(fused_inputs(spark, root, YIELD_PLOT_COLUMNS))
     rows = usable_yield(fused)
     num = models.usable_columns(rows, ENVIRONMENT_FEATURES)
-    prep, _ = models.feature_pipeline(num, (), scale=False)
-    model = Pipeline(stages=[*prep.getStages(), _forest(trees=100, depth=10)]).fit(rows)
+    model = Pipeline(stages=[TableFeatures(num, scale=False), _forest(trees=100, depth=10)]).fit(rows)
     bounds = [b for b in fitted_bounds(feature_bounds(fused)) if b[0] in num and b[1] is not None]
     return model, bounds
 
@@ -565,8 +560,7 @@ def best_environment_job(spark: SparkSession, root: str) -> DataFrame:
     rows = yield_rows(spark, root, fused)
     train = rows.where(F.col("split") == "train")
     num = models.usable_columns(train, YIELD_NUMERIC)
-    prep, _ = models.feature_pipeline(num, (), scale=False)
-    forest_model = Pipeline(stages=[*prep.getStages(), _forest()]).fit(train)
+    forest_model = Pipeline(stages=[TableFeatures(num, scale=False), _forest()]).fit(train)
     imp = sorted(zip(num, forest_model.stages[-1].featureImportances.toArray(), strict=True), key=lambda t: (-t[1], t[0]))
     fit, lnames = _lasso(rows)
     coef = sorted(zip(lnames, fit["coefficients"], strict=True), key=lambda t: (-abs(t[1]), t[0]))

@@ -264,3 +264,21 @@ SELECT DISTINCT PlotID, coalesce(TrialCode, (SELECT v FROM mt)) AS TrialCode,
   coalesce(CultivarName, (SELECT v FROM mc)) AS CultivarName, (SELECT n FROM k) AS n_columns
 FROM plot_records
 """
+
+
+# What an exported frost table holds as indicators: two dates, then the cultivar.
+EXPORTED_VALUES = ("SowingDate", "HarvestDate", "CultivarID")
+
+
+def decode_frost_export(export: DataFrame) -> DataFrame:
+    """Sowing date, harvest date, cultivar and days to harvest of every plot in an exported frost table, written as a table.
+
+    ``export`` has ``PlotID``, ``FrostDamage`` and the map ``indicators`` with names such as ``CultivarID_CV00012``
+    (see ``features.pack_indicators``). A plot without a true indicator of each of the three kinds is left out; an
+    unreadable date is a value, so its plot stays with a null.
+    """
+    values = export.select("PlotID", "FrostDamage", *[features.decode_indicator("indicators", f"{c}_").alias(c) for c in EXPORTED_VALUES])
+    decoded = values.dropna(subset=list(EXPORTED_VALUES)).select(
+        "PlotID", "FrostDamage", *[features.first_token_date(c).alias(c) for c in EXPORTED_VALUES[:2]], "CultivarID")
+    decoded = decoded.withColumn("DaysToHarvest", features.days_between("SowingDate", "HarvestDate"))
+    return write_parquet(decoded, output_dir(export.sparkSession, "frost_export"))
