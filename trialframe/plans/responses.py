@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions import col, is_usable, lenient_date
-from trialframe.operators import lines, stats
+from trialframe.operators import lines, smoothing, stats
 from trialframe.plans.fusion import FUSED_TABLE_SQL, MONTHS, WEATHER_FILE_INGEST_SQL, daily_weather, fused_inputs, usable_yield
 from trialframe.session import checkpoint_dir
 from trialframe.sources.tables import distinct_rows, plots, read_table
@@ -78,6 +78,22 @@ FROM f JOIN m USING (CultivarID)
 """
 
 
+def residual_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Trend of the cultivar-by-rain model's residuals at the 1st to 99th percentile of its fitted yields.
+
+    Where lines are fair the trend stays near zero. Plots far off the trend don't bend it.
+    """
+    rows = yield_residuals(spark, root).select("fitted", "residual")
+    checkpoint_dir(spark)
+    rows = rows.checkpoint()
+    quantiles = stats.column_quantiles(rows, ["fitted"], [p / 100 for p in range(1, 100)]).first()
+    table = []
+    if quantiles and quantiles["q0"] is not None:
+        places = [quantiles[f"q{i}"] for i in range(99)]
+        table = [(i + 1, place, float(t)) for i, (place, t) in enumerate(zip(places, smoothing.robust_trend(rows, "fitted", "residual", places), strict=True))]
+    return spark.createDataFrame(table, "percentile int, fitted double, trend double")
+
+
 def cultivar_adaptability(spark: SparkSession, root: str) -> DataFrame:
     """Each cultivar's yield advantage over its trials' levels and its response to better environments.
 
