@@ -103,3 +103,83 @@ def test_soil_plot_weight_models_score_both_models_on_the_same_plots(spark):
     for r in out.values():
         assert r["mse"] >= 0 and r["rmse"] == pytest.approx(r["mse"] ** 0.5)
         assert r["r2"] is None or r["r2"] <= 1.0
+
+
+def test_forests_find_a_deep_interaction(spark):
+    from pyspark.ml.linalg import Vectors
+    from trialframe.plans import modelling
+
+    # The first feature that is 0 decides the value, whatever follows it.
+    draw, depth, rows = np.random.default_rng(5), 14, []
+    for first in range(depth):
+        for _ in range(60):
+            x = [1.0] * first + [0.0] + draw.integers(0, 2, depth - first - 1).astype(float).tolist()
+            rows.append((Vectors.dense(x), float(first * 5 % depth)))
+    df = spark.createDataFrame(rows, ["features", "GrainYield_gm2"])
+
+    def error(**limits):
+        predicted = modelling._forest(trees=10, **limits).fit(df).transform(df)
+        return predicted.agg(F.avg(F.abs(F.col("prediction") - F.col("GrainYield_gm2")))).first()[0]
+
+    assert error() < 0.1 < 0.5 < error(depth=5)
+
+
+def test_planted_signals_come_first(spark, monkeypatch):
+    """The one predictor that yield depends on leads the importances, the shortlist and the lasso."""
+    from trialframe.plans import modelling
+
+    draw = np.random.default_rng(6)
+    x = draw.normal(size=(600, 3))
+    rows = [(i, *map(float, r), float(200 + 30 * r[1] + draw.normal()), "test" if i % 5 == 0 else "train", "xy"[i % 2]) for i, r in enumerate(x)]
+    df = spark.createDataFrame(rows, "PlotID long, Boron double, Zinc double, Copper double, GrainYield_gm2 double, split string, State string")
+    monkeypatch.setattr(modelling, "yield_rows", lambda *_: df)
+    monkeypatch.setattr(modelling, "YIELD_NUMERIC", ("Boron", "Zinc", "Copper"))
+    monkeypatch.setattr(modelling, "YIELD_CATEGORICAL", ("State",))
+    monkeypatch.setattr(modelling._fit_yield, "__defaults__", (("Boron", "Zinc", "Copper"), ("State",), True))
+    top = modelling.feature_importance_table(spark, "").first()
+    assert top.feature == "Zinc" and top.importance > 0.9
+    linear = {r.name: r.value for r in modelling.linear_yield_model(spark, "").collect()}
+    assert linear["Zinc"] == pytest.approx(30 * x[np.arange(600) % 5 != 0, 1].std(), rel=0.02) and linear["r2"] > 0.95
+    assert abs(linear["Boron"]) < 1 > abs(linear["State_y"])
+    short = {r.feature: (r.in_forest, r.in_lasso) for r in modelling.feature_shortlist(spark, "", k=1).collect()}
+    assert short == {"Zinc": (True, True)}
+
+
+def test_scenario_search_finds_a_planted_peak(spark):
+    from trialframe.operators import scenarios
+
+    class Peak:
+        """Highest where a = 0.3 and b = 7."""
+
+        def transform(self, grid):
+            return grid.withColumn("prediction", -((F.col("a") - 0.3) ** 2) - (F.col("b") - 7) ** 2)
+
+    bounds = [("a", 0.0, 1.0), ("b", 0.0, 10.0)]
+    assert scenarios.best_scenario(Peak(), scenarios.scenario_grid(spark, bounds))["a"] == 0.25
+    history = scenarios.refine_scenario(spark, Peak(), bounds, rounds=5)
+    assert [h["prediction"] for h in history] == sorted(h["prediction"] for h in history)
+    assert history[-1]["a"] == pytest.approx(0.3, abs=0.02) and history[-1]["b"] == pytest.approx(7, abs=0.2)
+
+
+def test_weighted_logistic_model_finds_rare_classes(spark):
+    from pyspark.ml.linalg import Vectors
+    from trialframe.plans import modelling
+
+    draw = np.random.default_rng(7)
+    labels = [0] * 500 + [1] * 30
+    rows = [(float(k), Vectors.dense([3.0 * k + draw.normal(), draw.normal()])) for k in labels]
+    df = spark.createDataFrame(rows, ["label", "features"])
+    found = modelling._fit_logistic(df).transform(df).groupBy("label").agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).collect()
+    assert len(found) == 2 and min(r[1] for r in found) > 0.85
+
+
+def test_components_and_divisions_follow_planted_groups(spark):
+    draw = np.random.default_rng(9)
+    rows = [(i, float((i % 2) * 20 + draw.normal()), float((i % 2) * 10 + draw.normal())) for i in range(80)]
+    df = spark.createDataFrame(rows, "id int, a double, b double")
+    scores = {r.id: r.pc1 for r in clustering.pca_scores(df, ["a", "b"], k=2).collect()}
+    values = np.array([r[1:] for r in rows])
+    centred = values - values.mean(axis=0)
+    assert np.allclose(np.abs([scores[i] for i in range(80)]), np.abs(centred @ np.linalg.svd(centred)[2][0]))
+    groups = {r.id: r.cluster for r in clustering.bisecting_clusters(df, ["a", "b"], k=2).collect()}
+    assert len({groups[i] for i in range(0, 80, 2)}) == 1 == len({groups[i] for i in range(1, 80, 2)}) and groups[0] != groups[1]

@@ -112,7 +112,7 @@ def linear_yield_model(spark: SparkSession, root: str) -> DataFrame:
     return _long(spark, out)
 
 
-def _forest(trees: int = 100, depth: int = 12) -> RandomForestRegressor:
+def _forest(trees: int = 100, depth: int = models.FULL_DEPTH) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="features", labelCol="GrainYield_gm2", numTrees=trees, maxDepth=depth,
                                  featureSubsetStrategy="all", seed=42, **models.TREE_TRAINING)
 
@@ -174,8 +174,7 @@ def soil_plot_weight_models(spark: SparkSession, root: str) -> DataFrame:
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     names = list(SOIL_WEIGHT_FEATURES)
     assembler = VectorAssembler(inputCols=names, outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="KgPerPlot", numTrees=100, seed=42,
-                                   **models.TREE_TRAINING)
+    forest = _forest().setLabelCol("KgPerPlot")
     forest_model = Pipeline(stages=[assembler, forest]).fit(train)
     forest_pred = forest_model.transform(test).select(F.lit("random_forest").alias("model"), "KgPerPlot", "prediction")
     design, fitted = models.standardised_design(train.select("PlotID", "KgPerPlot", *names), names, "KgPerPlot")
@@ -211,7 +210,7 @@ def hyperparameter_tuning(spark: SparkSession, root: str) -> DataFrame:
     fit_rows = prep_model.transform(train.where(F.col("split") == "train"))
     valid = prep_model.transform(train.where(F.col("split") == "test"))
     rf = _forest()
-    grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 60]).addGrid(rf.maxDepth, [5, 10]).build()
+    grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 60]).addGrid(rf.maxDepth, [5, models.FULL_DEPTH]).build()
     evaluator = RegressionEvaluator(labelCol="GrainYield_gm2", predictionCol="prediction", metricName="rmse")
     results = []
     for index, m in rf.fitMultiple(fit_rows, grid):
@@ -265,7 +264,7 @@ def frost_logistic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _frost_forest() -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=300, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=10, seed=42,
+    return RandomForestClassifier(numTrees=300, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=models.FULL_DEPTH, seed=42,
                                   featuresCol="features", labelCol="label", **models.TREE_TRAINING)
 
 
@@ -472,7 +471,7 @@ def _environment_model(spark: SparkSession, root: str):
     fused = _stored(fused_inputs(spark, root, YIELD_PLOT_COLUMNS))
     rows = usable_yield(fused)
     num = models.usable_columns(rows, ENVIRONMENT_FEATURES)
-    model = Pipeline(stages=[TableFeatures(num, scale=False), _forest(trees=100, depth=10)]).fit(rows)
+    model = Pipeline(stages=[TableFeatures(num, scale=False), _forest()]).fit(rows)
     bounds = [b for b in fitted_bounds(feature_bounds(fused)) if b[0] in num and b[1] is not None]
     return model, bounds
 
