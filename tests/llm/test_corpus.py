@@ -168,6 +168,13 @@ def test_passage_of_lines_that_others_hold_singly_is_found(spark):
     assert [(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found] == [(3, 60, 120, 2, 60, 120)]
 
 
+def test_very_long_texts_around_shared_passages(spark):
+    head, foot = prose(98, 60), prose(99, 70)
+    texts = [" ".join([head, *(f"{side}{k * k % 99991}" for k in range(400_000)), foot]) for side in "ab"]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(1, 0, 60), (1, 400_060, 400_130)]
+
+
 def test_long_run_of_one_word_found_behind_shorter_run(spark):
     texts = [prose(60 + i, 40) + " ka" * n + " " + prose(70 + i, 40) for i, n in enumerate((12, 70, 90, 20))]
     found = passages.shared_passages(documents(spark, texts)).collect()

@@ -20,12 +20,12 @@ SAMPLE_STEPS = 1 << 30
 
 
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes and row offsets of a text column, in runs of rows of about ``limit`` bytes.
+    """Bytes and row offsets of a text or binary column, in runs of rows of about ``limit`` bytes.
 
     Every row lies whole in one run, so a text longer than ``limit`` gets a
     run of its own. Null texts are empty.
     """
-    column = pc.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     if not len(column):
         return
