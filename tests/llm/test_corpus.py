@@ -181,6 +181,19 @@ def test_long_run_of_one_word_found_behind_shorter_run(spark):
     assert {i for r in found for i in (r.doc_id, r.other_id)} == {1, 2}
 
 
+def test_edit_distance_equals_plain_alignment():
+    draw = random.Random(13)
+    for _ in range(500):
+        a, b = ([draw.randrange(3) for _ in range(draw.randrange(9))] for _ in range(2))
+        costs = list(range(len(b) + 1))
+        for i, word in enumerate(a, 1):
+            row = [i]
+            for j, other in enumerate(b, 1):
+                row.append(min(row[-1] + 1, costs[j] + 1, costs[j - 1] + (word != other)))
+            costs = row
+        assert passages.edit_distance(np.array(a, "<u2"), np.array(b, "<u2")) == costs[-1]
+
+
 def test_chains_take_best_order():
     draw = random.Random(12)
     matches = [(draw.randrange(60), draw.randrange(60)) for _ in range(25)]
