@@ -56,18 +56,6 @@ def test_splits_are_exact_and_independent_of_partitioning(spark):
     assert sorted(np.bincount(folds)[1:].tolist(), reverse=True) == [220, 219, 219, 219, 219]
 
 
-def test_one_vs_rest_probabilities_sum_to_one(spark):
-    from pyspark.ml.linalg import Vectors
-
-    rows = [(float(i % 3), Vectors.dense([float(i % 3) + 0.1 * (i % 7), float(i % 5)])) for i in range(90)]
-    df = spark.createDataFrame(rows, ["label", "features"])
-    fitted = models.fit_one_vs_rest_gbt(df, [0, 1, 2], maxIter=5, maxDepth=2)
-    scored = models.score_one_vs_rest(fitted, df, [0, 1, 2]).collect()
-    for r in scored:
-        assert r["prob_0"] + r["prob_1"] + r["prob_2"] == pytest.approx(1.0)
-    assert sum(r["pred"] == r["label"] for r in scored) / len(scored) > 0.9
-
-
 def test_kmeans_finds_planted_groups_and_numbers_them_by_centre(spark):
     rng = np.random.default_rng(3)
     centres = {"high": (5.0, 9.0), "low": (-5.0, -9.0), "mid": (0.0, 0.5)}

@@ -3,8 +3,6 @@
 * The lasso path is chosen by cross-validation from per-fold moment matrices:
   one Spark aggregation gathers X'X, X'y and y'y for every fold, and the 100 x
   5 fits run on those p x p matrices on the driver (they are model-sized).
-* Multiclass boosting is one binary ``GBTClassifier`` per class, with their
-  probabilities normalised, because MLlib's boosted trees are binary only.
 """
 
 from __future__ import annotations
@@ -12,8 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,34 +137,3 @@ def lasso_cv(moments: dict[int, dict], n_alphas: int = 100, eps: float = 1e-3) -
 TREE_TRAINING = {"maxMemoryInMB": 256, "cacheNodeIds": True}
 # The deepest tree that MLlib grows: nodes are split as long as their rows differ.
 FULL_DEPTH = 30
-
-
-# ---------------------------------------------------------------------------
-# Multiclass boosting.
-
-
-def fit_one_vs_rest_gbt(train: DataFrame, labels: Sequence[int], label: str = "label", features: str = "features",
-                        validation: str | None = None, **params) -> list:
-    """One binary boosted-tree model per class (class k against the rest)."""
-    models = []
-    for k in labels:
-        data = train.withColumn("_bin", (F.col(label) == k).cast("double"))
-        gbt = GBTClassifier(labelCol="_bin", featuresCol=features, seed=42, **TREE_TRAINING, **params)
-        if validation:
-            gbt = gbt.setValidationIndicatorCol(validation)
-        models.append(gbt.fit(data))
-    return models
-
-
-def score_one_vs_rest(models: list, df: DataFrame, labels: Sequence[int], features: str = "features") -> DataFrame:
-    """Normalised class probabilities (``prob_<k>``) and the predicted class."""
-    out = df
-    for k, m in zip(labels, models, strict=True):
-        out = m.setPredictionCol(f"_p{k}").setProbabilityCol(f"_pr{k}").setRawPredictionCol(f"_r{k}").transform(out)
-        out = out.withColumn(f"_s{k}", vector_to_array(F.col(f"_pr{k}"))[1]).drop(f"_p{k}", f"_pr{k}", f"_r{k}")
-    total = sum((F.col(f"_s{k}") for k in labels), F.lit(0.0))
-    for k in labels:
-        out = out.withColumn(f"prob_{k}", F.col(f"_s{k}") / total)
-    probs = F.array(*[F.col(f"prob_{k}") for k in labels])
-    pred = F.element_at(F.array(*[F.lit(k) for k in labels]), F.array_position(probs, F.array_max(probs)).cast("int"))
-    return out.withColumn("pred", pred).drop(*[f"_s{k}" for k in labels])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trialframe.functions import col, is_usable
 from trialframe.operators import clustering, features, metrics, models, sampling, scenarios, stats
+from trialframe.operators.boosting import SoftmaxBoosting
 from trialframe.operators.preparation import TableFeatures
 from trialframe.plans.fusion import (
     ENVIRONMENT_FEATURES,
@@ -275,16 +276,11 @@ def frost_forest_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frost_boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
-    """One-vs-rest boosted trees per frost class with early stopping on a validation split: test-set report."""
+    """Boosted trees of frost class, up to 1,000 rounds, stopped once a validation split hasn't improved for 30: test-set report."""
     _, train, test = _frost_split(spark, root)
-    val = sampling.stratified_split(train.drop("split", "h"), "PlotID", "frost_class", test=0.2, seed=7)
-    val = val.withColumn("is_valid", F.col("split") == "test")
-    fitted = models.fit_one_vs_rest_gbt(
-        val, [0, 1, 2, 3], validation="is_valid", stepSize=0.05, maxDepth=6, subsamplingRate=0.8,
-        featureSubsetStrategy="0.8", maxIter=40, validationTol=0.001,
-    )
-    scored = models.score_one_vs_rest(fitted, test, [0, 1, 2, 3]).withColumn("prediction", F.col("pred").cast("double"))
-    return _report(scored.drop("pred"), "boosted_trees")
+    train = sampling.stratified_split(train.drop("split", "h"), "PlotID", "frost_class", test=0.25, seed=7)
+    train = train.withColumn("validation", F.col("split") == "test")
+    return _report(SoftmaxBoosting(key="PlotID").fit(train).transform(test), "boosted_trees")
 
 
 def frost_mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
