@@ -11,12 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trialframe.functions import pixels as px
-from trialframe.operators import joins, rasters, sampling
+from trialframe.functions import pixels as px, seeded_hash
+from trialframe.operators import joins, pixel_classes, rasters, sampling
 from trialframe.session import output_dir
 from trialframe.sources.sinks import write_parquet
 from trialframe.sources.tables import read_table as _read, spread
@@ -352,8 +352,8 @@ SELECT file_name, CAST(i % 5 + 1 AS INTEGER) AS fold FROM r
 """
 
 
-def predict_masks(images: DataFrame, make_predictor: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
-    """Run a caller-supplied model over every readable image.
+def model_classes(make_predictor: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> Column:
+    """Class map of each readable image by a caller-supplied model.
 
     ``make_predictor()`` builds the model once per task; the model maps an
     H x W x 3 uint8 image to an H x W array of class ids. Images are handed
@@ -367,8 +367,12 @@ def predict_masks(images: DataFrame, make_predictor: Callable[[], Callable[[np.n
             yield pd.Series([np.asarray(model(px.to_rgb(*image)), dtype=np.int32).ravel()
                              for image in zip(*[column.to_numpy() for column in batch], strict=True)])
 
-    ok = images.where(rasters.readable())
-    return ok.select("file_name", "height", "width", predict("data", "height", "width", "n_channels").alias("classes"))
+    return predict("data", "height", "width", "n_channels")
+
+
+def predict_masks(images: DataFrame, make_predictor: Callable[[], Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    """Run a caller-supplied model (see ``model_classes``) over every readable image."""
+    return images.where(rasters.readable()).select("file_name", "height", "width", model_classes(make_predictor).alias("classes"))
 
 
 def nearest_colour_predictor(palette: list[tuple[int, list[int]]]) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:
@@ -387,7 +391,35 @@ def nearest_colour_predictor(palette: list[tuple[int, list[int]]]) -> Callable[[
     return make
 
 
+def _training_pairs(spark: SparkSession, root: str, folds: int) -> DataFrame:
+    """Image and mask pairs with a fold from 1 to ``folds`` by the hash of their name."""
+    return _pairs(spark, root).select(
+        "file_name", (F.pmod(seeded_hash("file_name"), F.lit(folds)) + 1).cast("int").alias("fold"), "height", "width",
+        "n_channels", "data", F.col("_mc").alias("mask_channels"), F.col("_mdata").alias("mask"))
+
+
 def batch_mask_inference(spark: SparkSession, root: str) -> DataFrame:
-    """Predicted class maps for every readable image from the nearest-palette-colour baseline model."""
-    images = read_table(spark, root, "field_images")
-    return predict_masks(images, nearest_colour_predictor(_palette(spark, root)))
+    """Predicted class maps for every readable image, by a model learnt from all image and mask pairs."""
+    palette = _palette(spark, root)
+    counts = pixel_classes.class_colour_counts(_training_pairs(spark, root, 1), palette)
+    table = pixel_classes.fit_colour_classes(counts, _n_labels(palette), 1)[0]
+    return predict_masks(read_table(spark, root, "field_images"), pixel_classes.colour_class_predictor(table))
+
+
+def held_out_mask_scores(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """IoU per class of a model learnt from pixel colours, on images it never saw, beside the nearest palette colour.
+
+    Each image is predicted by the model of the other folds. All folds are counted in one pass.
+    """
+    palette = _palette(spark, root)
+    n = _n_labels(palette)
+    pairs = _training_pairs(spark, root, folds)
+    tables = pixel_classes.fit_colour_classes(pixel_classes.class_colour_counts(pairs, palette), n, folds)
+    predicted = pairs.select(
+        F.col("height"), F.col("width"), F.col("mask_channels").alias("n_channels"), F.col("mask").alias("data"), F.array(*[F.struct(F.lit(name).alias("model"), classes.alias("pred")) for name, classes in (
+            ("nearest_colour", model_classes(nearest_colour_predictor(palette))),
+            ("learnt_colours", pixel_classes.held_out_classes(tables)))]).alias("found"))
+    found = predicted.select(rasters.class_maps(predicted, palette).alias("truth"), F.inline("found"))
+    counts = found.select("model", F.posexplode(rasters.confusion_counts(n))).select(
+        "model", (F.col("pos") / n).cast("int").alias("truth"), (F.col("pos") % n).alias("pred"), F.col("col").alias("count"))
+    return rasters.iou_table(counts, "model", n).select("model", "class_id", (F.col("tp") + F.col("fn")).alias("truth_pixels"), "iou")
