@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trialframe.functions import col, is_usable
-from trialframe.operators import clustering, features, metrics, models, sampling, scenarios, stats
+from trialframe.operators import clustering, features, metrics, models, sampling, scenarios, stats, tuning
 from trialframe.operators.boosting import SoftmaxBoosting
 from trialframe.operators.preparation import TableFeatures
 from trialframe.plans.fusion import (
@@ -203,22 +203,22 @@ def feature_shortlist(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 
 def hyperparameter_tuning(spark: SparkSession, root: str) -> DataFrame:
-    """Forest hyperparameters chosen by validation RMSE over a grid (validation split from training rows)."""
+    """Settings of the yield forest tried on growing samples of the training rows, with their validation RMSE and the chosen one.
+
+    Only the better third of the settings goes on to a sample three times as large.
+    """
     rows = yield_rows(spark, root)
     train = sampling.holdout_split(rows.where(F.col("split") == "train").drop("split", "h"), "PlotID", test=0.25, seed=7)
     num = models.usable_columns(train, YIELD_NUMERIC)
     prep_model = TableFeatures(num, YIELD_CATEGORICAL, scale=False).fit(train.where(F.col("split") == "train"))
-    fit_rows = prep_model.transform(train.where(F.col("split") == "train"))
-    valid = prep_model.transform(train.where(F.col("split") == "test"))
+    prepared = _stored(prep_model.transform(train).select("PlotID", "split", "features", "GrainYield_gm2"))
     rf = _forest()
-    grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 60]).addGrid(rf.maxDepth, [5, models.FULL_DEPTH]).build()
+    grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 60]).addGrid(rf.maxDepth, [5, 10, models.FULL_DEPTH]).build()
     evaluator = RegressionEvaluator(labelCol="GrainYield_gm2", predictionCol="prediction", metricName="rmse")
-    results = []
-    for index, m in rf.fitMultiple(fit_rows, grid):
-        results.append((int(grid[index][rf.numTrees]), int(grid[index][rf.maxDepth]), evaluator.evaluate(m.transform(valid))))
-    best = min(results, key=lambda t: (t[2], t[0], t[1]))
-    table = [(t, d, r, (t, d, r) == best) for t, d, r in sorted(results)]
-    return spark.createDataFrame(table, "num_trees int, max_depth int, validation_rmse double, chosen boolean")
+    trials = tuning.successive_halving(rf, grid, prepared.where(F.col("split") == "train"), prepared.where(F.col("split") == "test"),
+                                       evaluator, "PlotID")
+    table = [(grid[t["setting"]][rf.numTrees], grid[t["setting"]][rf.maxDepth], t["share"], t["score"], t["chosen"]) for t in trials]
+    return spark.createDataFrame(table, "num_trees int, max_depth int, row_share double, validation_rmse double, chosen boolean")
 
 
 # ---------------------------------------------------------------------------
