@@ -9,6 +9,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from trialframe.plans import segmentation as g
@@ -186,3 +187,10 @@ def test_unmatched_files(spark, root):
     expected = {n: "image" for n in imgs - masks} | {n: "mask" for n in masks - imgs}
     got = {r["file_name"]: r["side"] for r in g.unmatched_files(spark, root).collect()}
     assert got == expected
+
+
+def test_tasks_take_few_pixels_however_well_a_file_compresses(spark, tmp_path):
+    flat = [(f"{i}.png", 2000, 2000, 3) for i in range(12)]
+    masks = spark.createDataFrame(flat, "file_name string, height int, width int, n_channels int")
+    masks.withColumn("data", F.expr("cast(repeat('a', 12000000) as binary)")).coalesce(1).write.parquet(f"{tmp_path}/field_masks.parquet")
+    assert g.read_table(spark, str(tmp_path), "field_masks").rdd.getNumPartitions() >= 12 * 12_000_000 // g.TASK_BYTES
