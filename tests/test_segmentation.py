@@ -7,11 +7,14 @@ import math
 import os
 import re
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
+from trialframe.operators import rasters
 from trialframe.plans import segmentation as g
 
 IMAGE = re.compile(r"\.(jpg|jpeg|png)$", re.IGNORECASE)
@@ -194,3 +197,11 @@ def test_tasks_take_few_pixels_however_well_a_file_compresses(spark, tmp_path):
     masks = spark.createDataFrame(flat, "file_name string, height int, width int, n_channels int")
     masks.withColumn("data", F.expr("cast(repeat('a', 12000000) as binary)")).coalesce(1).write.parquet(f"{tmp_path}/field_masks.parquet")
     assert g.read_table(spark, str(tmp_path), "field_masks").rdd.getNumPartitions() >= 12 * 12_000_000 // g.TASK_BYTES
+
+
+def test_rasters_leave_python_before_they_pile_up():
+    batch = (pa.array([b"abc"] * 20, pa.binary()), pa.array([1 << 20] * 20))
+    run = rasters.per_image(lambda data, size: np.full((2, size // 2), data[0], np.int32), "array<array<int>>").func
+    parts = list(run(iter([batch])))
+    assert [len(p) for p in parts] == [1] * 20
+    assert parts[0][0].as_py() == [[97] * (1 << 19)] * 2
