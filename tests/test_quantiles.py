@@ -68,3 +68,14 @@ def test_buckets_must_be_a_power_of_two(spark):
     df = spark.createDataFrame([("a", 1.0)], "g string, v double")
     with pytest.raises(ValueError):
         exact_quantiles(df, ["g"], "v", PROBS, buckets=6)
+
+
+def test_rows_of_a_large_group_are_narrowed_before_they_meet(spark):
+    df = spark.range(3000).selectExpr("'hot' AS g", "double(id) AS v")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = exact_quantiles(df, ["g"], "v", [0.5], window_rows=100, buckets=8)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan
