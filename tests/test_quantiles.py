@@ -71,7 +71,7 @@ def test_buckets_must_be_a_power_of_two(spark):
 
 
 def test_rows_of_a_large_group_are_narrowed_before_they_meet(spark):
-    df = spark.range(3000).selectExpr("'hot' AS g", "double(id) AS v")
+    df = spark.range(3000).selectExpr("if(id < 1, 'one', 'hot') AS g", "double(id) AS v")
     threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

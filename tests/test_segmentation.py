@@ -192,11 +192,11 @@ def test_unmatched_files(spark, root):
     assert got == expected
 
 
-def test_tasks_take_few_pixels_however_well_a_file_compresses(spark, tmp_path):
-    flat = [(f"{i}.png", 2000, 2000, 3) for i in range(12)]
-    masks = spark.createDataFrame(flat, "file_name string, height int, width int, n_channels int")
-    masks.withColumn("data", F.expr("cast(repeat('a', 12000000) as binary)")).coalesce(1).write.parquet(f"{tmp_path}/field_masks.parquet")
-    assert g.read_table(spark, str(tmp_path), "field_masks").rdd.getNumPartitions() >= 12 * 12_000_000 // g.TASK_BYTES
+def test_tasks_take_few_pixels_however_well_a_file_compresses(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(g, "TASK_BYTES", 3000)
+    masks = spark.createDataFrame([(f"{i}.png", 20, 50, 3) for i in range(40)], "file_name string, height int, width int, n_channels int")
+    masks.withColumn("data", F.expr("cast(repeat('a', 3000) as binary)")).coalesce(1).write.parquet(f"{tmp_path}/field_masks.parquet")
+    assert g.read_table(spark, str(tmp_path), "field_masks").rdd.getNumPartitions() == 40
 
 
 def test_rasters_leave_python_before_they_pile_up():
