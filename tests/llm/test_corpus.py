@@ -168,6 +168,17 @@ def test_passage_of_lines_that_others_hold_singly_is_found(spark):
     assert [(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found] == [(3, 60, 120, 2, 60, 120)]
 
 
+def test_edited_passage_of_lines_that_others_hold_singly_is_found(spark):
+    lines = [prose(700 + i, 20) for i in range(4)]
+    edited = " ".join(lines).split()
+    for k in (20, 40, 60):
+        edited[k] = f"edit{k}"
+    texts = [f"{prose(710 + i, 60)} {part} {prose(720 + i, 60)}" for i, part in enumerate([*lines, " ".join(lines), " ".join(edited)])]
+    found = passages.shared_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.start, r.end, r.other_id, r.other_start, r.other_end) for r in found] == [(5, 60, 140, 4, 60, 140)]
+    assert found[0].similarity == 1 - 3 / 80
+
+
 def test_very_long_texts_around_shared_passages(spark):
     head, foot = prose(98, 60), prose(99, 70)
     texts = [" ".join([head, *(f"{side}{k * k % 99991}" for k in range(400_000)), foot]) for side in "ab"]
