@@ -93,7 +93,7 @@ class Network(Estimator, HasFeaturesCol, HasLabelCol):
     Rows without a label are left out.
     """
 
-    settings = Param(Params._dummy(), "settings", "weight and key columns, classes, hidden layers, epochs, rows of a batch, rate, dropout, seed and most tasks")
+    settings = Param(Params._dummy(), "settings", "weight and key columns, classes, hidden layers, epochs, rows of a batch, rate, dropout, seed and a task's fewest rows")
 
     def __init__(self, features: str = "features", label: str = "label", weight: str = "weight", key: str = "id", *, classes: int,
                  hidden: tuple[int, ...] = (256, 128), epochs: int = 30, batch: int = 64, rate: float = 0.001, dropout: float = 0.3,
